@@ -50,8 +50,9 @@ _NAN_TEXT = r"^(?U)\s*[+-]?(?i:nan)\s*$"
 _JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 # ISO 8601 date and time: 'T' or a space between date and time, optional
-# fraction, zone Z, +hh or +hh:mm, no zone meaning UTC.
-TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
+# fraction (kept to the microsecond, finer digits dropped), zone Z, +hh or
+# +hh:mm, no zone meaning UTC.
+TIMESTAMP_TEXT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?(Z|[+-][0-9]{2}(?::[0-9]{2})?)?$"
 
 # JSON white space (space, tab, line feed, carriage return) before an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
@@ -139,13 +140,12 @@ def iso_timestamp(text: Column) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(text, TIMESTAMP_TEXT, i)
 
-    fraction = part(7)
+    fraction = F.substring(part(7), 1, 7)
     seconds = F.concat(part(6), fraction).cast("decimal(18,6)")
     zone = part(8)
     offset = (
         F.when(zone.isin("", "Z"), F.lit("+00:00"))
         .when(F.length(zone) == 3, F.concat(zone, F.lit(":00")))
-        .when(F.length(zone) == 5, F.concat(F.substring(zone, 1, 3), F.lit(":"), F.substring(zone, 4, 2)))
         .otherwise(zone)
     )
     made = F.try_make_timestamp(
@@ -157,7 +157,8 @@ def iso_timestamp(text: Column) -> Column:
         seconds,
         offset,
     )
-    return F.when(text.rlike(TIMESTAMP_TEXT), made)
+    # A leap second (60) is not a valid time of day.
+    return F.when(text.rlike(TIMESTAMP_TEXT) & (part(6).cast("int") < 60), made)
 
 
 def validate(df: DataFrame, text_col: str, out: str = "c") -> DataFrame:
