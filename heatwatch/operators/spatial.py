@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import geometry as geo
+from ..session import materialize
 
 LEVEL_FACTOR = 16
 DEFAULT_MAX_CELLS = 256
@@ -115,7 +116,11 @@ def build_index(
         F.explode(F.sequence(F.floor(F.col("_ymin") / F.col("csize")), F.floor(F.col("_ymax") / F.col("csize")))).alias("cy"),
         "b",
     )
-    cells = exploded.groupBy("level", "cx", "cy").agg(F.array_sort(F.collect_list("b")).alias("candidates"))
+    # The index is computed once into the shared checkpoint folder: its size
+    # check below and every join that probes it then read the stored cells.
+    cells = materialize(
+        exploded.groupBy("level", "cx", "cy").agg(F.array_sort(F.collect_list("b")).alias("candidates"))
+    )
 
     stats = cells.agg(
         F.count(F.lit(1)).alias("n"),
@@ -181,7 +186,11 @@ def match_points(points: DataFrame, index: SpatialIndex, geom_col: str = "geom")
 
 def enrich(readings: DataFrame, index: SpatialIndex) -> DataFrame:
     """Readings inside at least one building, each given the lowest such building id."""
-    matched = match_points(readings, index)
+    return enriched_of(match_points(readings, index))
+
+
+def enriched_of(matched: DataFrame) -> DataFrame:
+    """Enriched rows from readings already matched (``inside_ids``)."""
     return matched.filter(F.size("inside_ids") > 0).select(
         F.col("id").alias("sensor_point_id"),
         F.col("inside_ids")[0].alias("building_id"),

@@ -214,7 +214,9 @@ def archive_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def summary_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored summary table after merging the topic's enriched readings."""
     lake = _lake(spark, base_dir)
-    return summary.refresh(lake.building_heat_summary, lake.sensor_enriched_events, _enriched(lake), lake.buildings)
+    return summary.refresh(
+        lake.building_heat_summary, lake.sensor_enriched_events, _enriched(lake, reuse=True), lake.buildings
+    )
 
 
 def latest_windows(spark: SparkSession, base_dir: str) -> DataFrame:
