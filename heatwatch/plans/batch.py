@@ -2,8 +2,9 @@
 
 Each function takes a session and the folder that holds the tables (one
 Parquet dataset per table name) and returns a lazy DataFrame; nothing is
-collected.  Jobs that maintain a table also have a ``write_*`` form that
-writes the result to a fresh location under the shared checkpoint folder.
+collected.  ``run_heat_monitor_batch`` is the catch-up run that writes all
+maintained tables to a new folder; intermediate results read by several
+steps are checkpointed to the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import alerts, ingest, maintenance, reports, spatial, summary, topic
-from ..schemas import DEFAULT_THRESHOLD, OUTCOMES
+from ..schemas import DEFAULT_THRESHOLD, OUTCOMES, READING_COLUMNS
 from ..session import materialize
 from ..sources.tables import Lake
 
@@ -605,3 +606,60 @@ k AS (
   FROM j)
 SELECT building_id, window_start, status, stored_avg, computed_avg FROM k WHERE status IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------- catch-up run
+
+
+def run_heat_monitor_batch(
+    spark: SparkSession, base_dir: str, out_dir: str, threshold: float = DEFAULT_THRESHOLD
+) -> dict[str, str]:
+    """Process the topic's messages against the stored tables and write the four tables anew.
+
+    * points: stored points plus new accepted readings (ids not stored yet),
+      partitioned by event date;
+    * enriched: stored matches plus matches of the new readings;
+    * summary: stored rows, with the windows the new readings touch
+      recomputed from all stored and new readings;
+    * alerts: the latched rule replayed over stored and new enriched readings
+      in id order (new ids lie above stored ones, so the replay continues each
+      building's state); alerts last written by a new reading are merged into
+      the stored table.
+    Rejected messages go to a quarantine table.  Every table is written to
+    its own folder under ``out_dir``; the stored inputs are only read.
+    """
+    lake = _lake(spark, base_dir)
+    index = _index(lake)
+    checks = materialize(spatial.match_points(ingest.message_checks(lake.sensor_messages), index))
+    stored_ids = lake.sensor_points.select("id")
+    new = checks.filter(F.col("outcome") == "accepted").join(stored_ids, "id", "left_anti")
+    new_points = new.select(*READING_COLUMNS)
+    new_enriched = spatial.enriched_of(new)
+    paths = {name: f"{out_dir}/{name}" for name in ("points", "enriched", "summary", "alerts", "quarantine")}
+
+    points = maintenance.append_points(lake.sensor_points, new_points)
+    points.withColumn("event_date", F.to_date("recorded_at")).write.partitionBy("event_date").parquet(paths["points"])
+    ingest.rejected_messages(lake.sensor_messages).write.parquet(paths["quarantine"])
+
+    stored_enriched = lake.sensor_enriched_events.select(*spatial._ENRICHED)
+    fresh_enriched = new_enriched.join(stored_enriched.select("sensor_point_id"), "sensor_point_id", "left_anti")
+    stored_enriched.unionByName(fresh_enriched).write.parquet(paths["enriched"])
+    enriched = spark.read.parquet(paths["enriched"])
+
+    summary.refresh(lake.building_heat_summary, lake.sensor_enriched_events, fresh_enriched, lake.buildings).write.parquet(
+        paths["summary"]
+    )
+
+    replay = alerts.latched_alerts(enriched, lake.buildings, threshold)
+    written_now = fresh_enriched.select(F.col("sensor_point_id").alias("last_point_id"))
+    fired = replay.join(written_now, "last_point_id", "left_semi")
+    alerts.merge(lake.building_heat_alert, fired).write.parquet(paths["alerts"])
+    return paths
+
+
+def heat_monitor_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The alert table after a catch-up run, written under the shared checkpoint folder."""
+    from ..session import fresh_location
+
+    paths = run_heat_monitor_batch(spark, base_dir, fresh_location(spark, "heat-monitor-batch"))
+    return spark.read.parquet(paths["alerts"])
