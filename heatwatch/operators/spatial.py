@@ -193,7 +193,7 @@ def enriched_of(matched: DataFrame) -> DataFrame:
     """Enriched rows from readings already matched (``inside_ids``)."""
     return matched.filter(F.size("inside_ids") > 0).select(
         F.col("id").alias("sensor_point_id"),
-        F.col("inside_ids")[0].alias("building_id"),
+        F.get(F.col("inside_ids"), 0).alias("building_id"),
         "sensor_id",
         "temperature",
         "humidity",
@@ -218,7 +218,7 @@ def overlaps(readings: DataFrame, index: SpatialIndex) -> DataFrame:
     return (
         match_points(readings, index)
         .filter(F.size("inside_ids") >= 2)
-        .select("id", F.array_distinct("inside_ids").alias("building_ids"), F.col("inside_ids")[0].alias("building_id"))
+        .select("id", F.array_distinct("inside_ids").alias("building_ids"), F.get(F.col("inside_ids"), 0).alias("building_id"))
     )
 
 
@@ -259,7 +259,7 @@ def drift(enriched: DataFrame, index: SpatialIndex) -> DataFrame:
     current = with_candidates(enriched.select("sensor_point_id", "building_id", "point_geom"), index, x, y).select(
         "sensor_point_id",
         F.col("building_id").alias("stored_building_id"),
-        containing_ids(x, y)[0].alias("current_building_id"),
+        F.get(containing_ids(x, y), 0).alias("current_building_id"),
     )
     return current.filter(~F.col("stored_building_id").eqNullSafe(F.col("current_building_id")))
 
