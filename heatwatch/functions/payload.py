@@ -177,22 +177,39 @@ def validate(df: DataFrame, text_col: str, out: str = "c") -> DataFrame:
     the result.
     """
     text = F.col(text_col)
-    staged = (
-        df.withColumn("_v_blank", is_blank(text))
-        .withColumn("_v_wrapped", _wrapped(text))
-        .withColumn("_v_is_json", _is_json(text, F.col("_v_wrapped")))
-        .withColumn("_v_is_object", _is_object(text))
-        .withColumn("_v_doc", F.when(F.col("_v_is_json") & F.col("_v_is_object"), F.col("_v_wrapped")[0]))
+    # One projection per dependency level: withColumns analyses the plan once
+    # per call, where a chain of withColumn calls would re-analyse it per column.
+    staged = df.withColumns(
+        {"_v_blank": is_blank(text), "_v_wrapped": _wrapped(text), "_v_is_object": _is_object(text)}
+    )
+    staged = staged.withColumn("_v_is_json", _is_json(text, F.col("_v_wrapped")))
+    staged = staged.withColumn(
+        "_v_doc", F.when(F.col("_v_is_json") & F.col("_v_is_object"), F.col("_v_wrapped")[0])
     )
     keys, texts, bools = field_values(F.col("_v_doc"))
-    staged = staged.withColumn("_v_keys", keys).withColumn("_v_texts", texts).withColumn("_v_bools", bools)
+    staged = staged.withColumn("_v_texts", texts)
+    fields = F.col("_v_texts")
+    # A null field is either absent or JSON null; only then is the key list
+    # parsed.  Likewise the boolean parse runs only when a numeric field reads
+    # "true" or "false".  Most messages need neither, so they are parsed twice
+    # (wrapper and fields) instead of four times.
+    some_null = F.lit(False)
+    for k in REQUIRED_KEYS:
+        some_null = some_null | fields[k].isNull()
+    some_bool = F.lit(False)
     for k in NUMERIC_KEYS:
-        staged = staged.withColumn(f"_v_{k}", python_float(F.col("_v_texts")[k], F.col("_v_bools")[k]))
+        some_bool = some_bool | fields[k].isin("true", "false")
+    staged = staged.withColumns({
+        "_v_keys": F.when(F.col("_v_doc").isNotNull() & some_null, keys),
+        "_v_bools": F.when(F.col("_v_doc").isNotNull() & some_bool, bools),
+    })
+    typed = {f"_v_{k}": python_float(fields[k], F.col("_v_bools")[k]) for k in NUMERIC_KEYS}
     for k in REQUIRED_KEYS:
-        staged = staged.withColumn(f"_v_has_{k}", F.coalesce(F.array_contains(F.col("_v_keys"), F.lit(k)), F.lit(False)))
-    staged = staged.withColumn("_v_sensor_id", F.col("_v_texts")["sensor_id"]).withColumn(
-        "_v_recorded_at", iso_timestamp(F.col("_v_texts")["timestamp"])
-    )
+        present = F.when(fields[k].isNotNull(), F.lit(True)).otherwise(F.array_contains(F.col("_v_keys"), F.lit(k)))
+        typed[f"_v_has_{k}"] = F.coalesce(present, F.lit(False))
+    typed["_v_sensor_id"] = fields["sensor_id"]
+    typed["_v_recorded_at"] = iso_timestamp(fields["timestamp"])
+    staged = staged.withColumns(typed)
 
     def c(name: str) -> Column:
         return F.col(f"_v_{name}")
@@ -209,7 +226,7 @@ def validate(df: DataFrame, text_col: str, out: str = "c") -> DataFrame:
     outcome = outcome.when(c("sensor_id").isNull() | c("recorded_at").isNull(), F.lit("bad_value")).otherwise(
         F.lit("accepted"))
     detail = detail.otherwise(F.lit(None))
-    staged = staged.withColumn("_v_outcome", outcome).withColumn("_v_detail", detail.cast("string"))
+    staged = staged.withColumns({"_v_outcome": outcome, "_v_detail": detail.cast("string")})
 
     result = F.struct(
         c("outcome").alias("outcome"),
