@@ -137,28 +137,31 @@ def python_float(text: Column, as_bool: Column) -> Column:
 def iso_timestamp(text: Column) -> Column:
     """ISO 8601 text to a timestamp; null when malformed or impossible (e.g. 30 February)."""
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_TEXT, i)
-
-    fraction = F.substring(part(7), 1, 7)
-    seconds = F.concat(part(6), fraction).cast("decimal(18,6)")
-    zone = part(8)
+    # Once the pattern matches, date and time sit at fixed positions; only
+    # the short tail (fraction and zone) is split by a second pattern.
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length)
+
+    tail = F.substring(text, 20, 1 << 20)
+    fraction_text = F.regexp_extract(tail, r"^(\.[0-9]+)?", 1)
+    zone = F.substring(tail, F.length(fraction_text) + 1, 1 << 20)
+    seconds = F.concat(part(18, 2), F.substring(fraction_text, 1, 7)).cast("decimal(18,6)")
     offset = (
         F.when(zone.isin("", "Z"), F.lit("+00:00"))
         .when(F.length(zone) == 3, F.concat(zone, F.lit(":00")))
         .otherwise(zone)
     )
     made = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
+        part(1, 4).cast("int"),
+        part(6, 2).cast("int"),
+        part(9, 2).cast("int"),
+        part(12, 2).cast("int"),
+        part(15, 2).cast("int"),
         seconds,
         offset,
     )
     # A leap second (60) is not a valid time of day.
-    return F.when(text.rlike(TIMESTAMP_TEXT) & (part(6).cast("int") < 60), made)
+    return F.when(text.rlike(TIMESTAMP_TEXT) & (part(18, 2).cast("int") < 60), made)
 
 
 def validate(df: DataFrame, text_col: str, out: str = "c") -> DataFrame:

@@ -8,6 +8,7 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from heatwatch.operators import alerts, ingest, spatial, summary
@@ -114,3 +115,32 @@ def test_chunk_size_does_not_change_alerts(spark, data_dir):
         rows = alerts.latched_alerts(lake.sensor_enriched_events, lake.buildings, chunk_ids=chunk_ids).collect()
         results.append({tuple(r[k] for k in key): (r["last_point_id"], r["created_at"]) for r in rows})
     assert results[0] == results[1] == results[2]
+
+
+def test_iso_timestamps(spark):
+    from heatwatch.functions.payload import iso_timestamp
+
+    utc = dt.timezone.utc
+    cases = [
+        ("2026-03-02T12:00:00Z", dt.datetime(2026, 3, 2, 12, 0, 0, tzinfo=utc)),
+        ("2026-03-02 12:00:00", dt.datetime(2026, 3, 2, 12, 0, 0, tzinfo=utc)),
+        ("2026-03-02T12:00:05.5", dt.datetime(2026, 3, 2, 12, 0, 5, 500000, tzinfo=utc)),
+        ("2026-03-02T12:00:05.123456789Z", dt.datetime(2026, 3, 2, 12, 0, 5, 123456, tzinfo=utc)),
+        ("2026-03-02T12:00:00+07", dt.datetime(2026, 3, 2, 5, 0, 0, tzinfo=utc)),
+        ("2026-03-02T12:00:00.25-05:30", dt.datetime(2026, 3, 2, 17, 30, 0, 250000, tzinfo=utc)),
+        ("2024-02-29T23:59:59Z", dt.datetime(2024, 2, 29, 23, 59, 59, tzinfo=utc)),
+        ("2026-02-29T00:00:00Z", None),
+        ("2026-03-02T12:00:60Z", None),
+        ("2026-03-02T24:00:00Z", None),
+        ("2026-03-02T12:00:00+7", None),
+        ("2026-03-02T12:00:00.Z", None),
+        ("2026-3-02T12:00:00Z", None),
+        ("2026-03-02", None),
+        (" 2026-03-02T12:00:00Z", None),
+        (None, None),
+    ]
+    df = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "i int, t string")
+    got = {r["i"]: r["ts"] for r in df.select("i", iso_timestamp(F.col("t")).alias("ts")).collect()}
+    for i, (_, want) in enumerate(cases):
+        value = got[i].replace(tzinfo=utc) if got[i] is not None else None
+        assert value == want, cases[i][0]
