@@ -144,3 +144,23 @@ def test_iso_timestamps(spark):
     for i, (_, want) in enumerate(cases):
         value = got[i].replace(tzinfo=utc) if got[i] is not None else None
         assert value == want, cases[i][0]
+
+
+def test_file_readings_numbered_in_file_and_line_order(spark):
+    # Made-up readings from three upload files, given out of order and spread over partitions.
+    files = ["gw-b/0002.jsonl", "gw-a/0001.jsonl", "gw-a/0010.jsonl"]
+    rows = []
+    for f, count in zip(files, (7, 30, 1)):
+        for line in range(count, 0, -1):
+            rows.append((f, line, f"{f}:{line}", 20.0 + line, None, T0, {"x": 0.0, "y": 0.0}))
+    schema = (
+        "file_name string, line_no long, sensor_id string, temperature double, humidity double, "
+        "recorded_at timestamp, geom struct<x:double,y:double>"
+    )
+    readings = spark.createDataFrame(rows, schema).repartition(5)
+    stamp = dt.datetime(2026, 3, 3, 0, 0, 0)
+    got = {r["sensor_id"]: r["id"] for r in
+           ingest.number_file_readings(readings, 1000, created_at=F.lit(stamp)).collect()}
+    ordered = sorted((f, line) for f, line, *_ in rows)
+    want = {f"{f}:{line}": 1000 + i for i, (f, line) in enumerate(ordered)}
+    assert got == want
