@@ -2,7 +2,8 @@
 
 A passage of ``least`` bytes that occurs in two documents has the same anchor in both: the least hash
 of the short byte strings in it.  So each document is cut where the anchor of
-its windows changes, pieces with the same anchor meet in one task, and each piece is indexed there once,
+its windows changes.  A piece that a later document holds as well is removed there whole.  Where pieces differ
+but have an anchor in common, they meet in one task and are indexed, each of them once,
 however many documents hold it.
 
 The index orders the suffixes of its pieces and takes the Burrows-Wheeler transform.  In
@@ -23,8 +24,10 @@ from pyspark.sql import functions as F
 
 #: Bytes of the strings whose least hash anchors a window.
 ANCHOR_BYTES = 16
-#: Bits (2 to this power, 32 MB) of the filter that tells which anchors may be shared.
-FILTER_BITS = 28
+#: Bits (2 to this power, 16 MB) of the filters that tell which anchors may be worth a closer look.
+FILTER_BITS = 27
+#: Text that is hashed at once, in bytes; a longer text is hashed by itself.
+CHUNK_BYTES = 1 << 18
 #: Text that is indexed together, in bytes; pieces with one anchor are never parted.
 INDEX_BYTES = 1 << 21
 
@@ -32,11 +35,11 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _END = 0xFF  # does not occur in UTF-8
 
 
-def window_anchors(raw: bytes, least: int) -> np.ndarray:
+def window_anchors(text: np.ndarray, least: int) -> np.ndarray:
     """For each window of ``least`` bytes, the least hash of the 16-byte strings in it."""
-    if len(raw) < least:
+    if len(text) < least:
         return np.empty(0, np.uint64)
-    hashes = np.frombuffer(raw, np.uint8).astype(np.uint64) + np.uint64(1)
+    hashes = text.astype(np.uint64)
     for width in (1, 2, 4, 8):
         hashes = hashes[:-width] * _BASE + hashes[width:]
         hashes ^= hashes >> np.uint64(29)
@@ -49,6 +52,43 @@ def window_anchors(raw: bytes, least: int) -> np.ndarray:
     return np.minimum(hashes[: len(hashes) - rest], hashes[rest:])
 
 
+def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int], list[bytes]]]:
+    docs, texts, held = [], [], 0
+    for batch in batches:
+        for doc, text in zip(batch["doc"], batch["text"]):
+            docs.append(doc)
+            texts.append(_raw(text))
+            held += len(texts[-1])
+            if held >= CHUNK_BYTES:
+                yield docs, texts
+                docs, texts, held = [], [], 0
+    yield docs, texts
+
+
+def cut_pieces(batches: Iterator[pd.DataFrame], least: int) -> Iterator[tuple[pd.DataFrame, bytes]]:
+    """Pieces of documents whose windows have one anchor, and the text they lie in.
+
+    Pieces have ``anchor``, ``doc``, ``start`` (in the document), ``size`` and ``at`` (in the text).
+    """
+    for docs, texts in _chunks(batches):
+        joined = b"".join(text + b"\xff" for text in texts)
+        anchors = window_anchors(np.frombuffer(joined, np.uint8), least)
+        if not len(anchors):
+            continue
+        ends = np.cumsum([len(text) + 1 for text in texts])
+        begins = np.r_[0, ends[:-1]]
+        of = np.repeat(np.arange(len(texts)), ends - begins)[: len(anchors)]
+        at = np.flatnonzero(np.r_[True, (anchors[1:] != anchors[:-1]) | (of[1:] != of[:-1])])
+        of = of[at]
+        # Windows must not reach over the end of their document.
+        windows = np.minimum(np.r_[at[1:], len(anchors)], ends[of] - least) - at
+        pieces = pd.DataFrame({
+            "anchor": anchors[at].view(np.int64), "doc": np.array(docs, np.int64)[of],
+            "start": at - begins[of], "size": windows + least - 1, "at": at,
+        })
+        yield pieces[windows > 0], joined
+
+
 def suffix_order(text: np.ndarray, width: int) -> np.ndarray:
     """Positions of a text in the order of the ``width`` bytes that start there."""
     padded = np.concatenate([text, np.full(8, _END, np.uint8)]).astype(np.uint64)
@@ -110,59 +150,56 @@ def _runs(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def _raw(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass")
+
+
 def _anchors(least: int):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, text in zip(batch["doc"], batch["text"]):
-                yield pd.DataFrame({"anchor": np.unique(window_anchors(_raw(text), least)).view(np.int64), "doc": doc})
+        for pieces, _ in cut_pieces(batches, least):
+            yield pieces[["anchor", "doc"]].drop_duplicates()
 
     return find
 
 
-def _raw(text: str | None) -> bytes:
-    return (text or "").encode("utf-8", "surrogatepass")
-
-
-def _pieces(least: int, shared, with_text: bool):
-    """Pieces of documents whose anchor may be shared, with or without their bytes."""
+def _pieces(least: int, wanted, columns: list[str]):
+    """Pieces of documents whose anchor passes a filter; ``digest`` is a hash of a piece's bytes."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, text in zip(batch["doc"], batch["text"]):
-                raw = _raw(text)
-                anchors = window_anchors(raw, least)
-                if not len(anchors):
-                    continue
-                start = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
-                size = np.diff(np.r_[start, len(anchors)]) + least - 1
-                anchor = anchors[start]
-                place = anchor & np.uint64((1 << FILTER_BITS) - 1)
-                hit = (shared.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                anchor, start, size = anchor[hit].view(np.int64), start[hit], size[hit]
-                found = [raw[a : a + n] for a, n in zip(start.tolist(), size.tolist())]
-                digest = np.fromiter((xxhash.xxh64_intdigest(piece) for piece in found), np.uint64, len(found))
-                columns = {"anchor": anchor, "digest": digest.view(np.int64), "doc": doc}
-                yield pd.DataFrame(columns | ({"piece": found} if with_text else {"start": start, "size": size}))
+        for pieces, joined in cut_pieces(batches, least):
+            place = pieces["anchor"].to_numpy() & ((1 << FILTER_BITS) - 1)
+            pieces = pieces[wanted.value[place >> 3] >> (place & 7).astype(np.uint8) & 1 == 1]
+            found = [joined[at : at + size] for at, size in zip(pieces["at"].tolist(), pieces["size"].tolist())]
+            digest = np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found)).view(np.int64)
+            yield pieces.assign(digest=digest, piece=found)[columns]
 
     return cut
 
 
+def _filter(anchors: DataFrame):
+    """A broadcast bit for each value of the low bits of ``anchor`` that occurs."""
+    place = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1
+    maps = anchors.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
+    )
+    bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
+    for row in maps.collect():
+        bits[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    return anchors.sparkSession.sparkContext.broadcast(bits.ravel())
+
+
 def _index(least: int):
-    """Index the pieces of whole anchors together, and pass on what later documents repeat."""
+    """Index the pieces of whole anchors together, and return which parts of them an earlier document has."""
 
     def mark(rows: pd.DataFrame) -> pd.DataFrame:
-        alone = ~rows["anchor"].duplicated(keep=False).to_numpy()
-        marks = [np.empty(0, bool)] * len(rows)
-        met = np.flatnonzero(~alone)
-        if len(met):
-            found = earlier_matches(rows["piece"].iloc[met].tolist(), rows["first"].to_numpy()[met], least)
-            for i, windows in zip(met, found):
-                marks[i] = windows
-        runs = [_runs(windows) for windows in marks]
-        out = rows[["anchor", "digest", "first"]].assign(
-            begins=[begin for begin, _ in runs], ends=[end + least - 1 for _, end in runs]
-        )
-        return out[(rows["last"] > rows["first"]) | (out["begins"].str.len() > 0)]
+        rows = rows[rows["anchor"].duplicated(keep=False)]
+        if not len(rows):
+            return pd.DataFrame({"digest": [], "begins": [], "ends": []})
+        runs = [_runs(windows) for windows in earlier_matches(rows["piece"].tolist(), rows["first"].to_numpy(), least)]
+        out = pd.DataFrame({
+            "digest": rows["digest"].to_numpy(), "begins": [begin for begin, _ in runs], "ends": [end + least - 1 for _, end in runs]
+        })
+        return out[out["begins"].str.len() > 0]
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest: list[pd.DataFrame] = []
@@ -174,10 +211,8 @@ def _index(least: int):
                 continue
             rows = pd.concat(rest, ignore_index=True)
             unfinished = (rows["anchor"] == rows["anchor"].iloc[-1]).to_numpy()
-            if not unfinished.all():
-                yield mark(rows[~unfinished].reset_index(drop=True))
-            rest = [rows[unfinished]]
-            held = 0
+            yield mark(rows[~unfinished])
+            rest, held = [rows[unfinished]], 0
         if rest:
             yield mark(pd.concat(rest, ignore_index=True))
 
@@ -187,41 +222,35 @@ def _index(least: int):
 def repeated_spans(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Spans of bytes (``doc``, ``begin``, ``end``) covered by long matches with a smaller id.
 
-    Spans of one document may overlap.  Rows without an id take no part.
+    Spans of one document may overlap.  Rows without an id take no part.  Equal pieces are told by a 64-bit hash.
     """
     if least < ANCHOR_BYTES:
         raise ValueError(f"matches have {ANCHOR_BYTES} bytes at least")
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    shared = (
-        texts.mapInPandas(_anchors(least), "anchor long, doc long")
-        .groupBy("anchor")
-        .agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
-        .where("first < last")
-    )
-    place = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1
-    maps = (
-        shared.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-        .toLocalIterator()
-    )
-    bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
-    for row in maps:
-        bits[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
-    known = docs.sparkSession.sparkContext.broadcast(bits.ravel())
 
-    held = texts.mapInPandas(_pieces(least, known, True), "anchor long, digest long, doc long, piece binary")
-    repeats = (
-        held.groupBy("anchor", "digest", "piece")
-        .agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    by_anchor = texts.mapInPandas(_anchors(least), "anchor long, doc long").groupBy("anchor")
+    shared = _filter(by_anchor.agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last"))
+
+    pieces = texts.mapInPandas(_pieces(least, shared, ["anchor", "digest"]), "anchor long, digest long").groupBy("anchor")
+    mixed = _filter(pieces.agg(F.min("digest").alias("one"), F.max("digest").alias("other")).where("one <> other"))
+    columns = ["anchor", "digest", "doc", "piece"]
+    marks = (
+        texts.mapInPandas(_pieces(least, mixed, columns), "anchor long, digest long, doc long, piece binary")
+        .groupBy("anchor", "digest", "piece")
+        .agg(F.min("doc").alias("first"))
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInPandas(_index(least), "anchor long, digest long, first long, begins array<int>, ends array<int>")
+        .mapInPandas(_index(least), "digest long, begins array<int>, ends array<int>")
     )
-    places = texts.mapInPandas(_pieces(least, known, False), "anchor long, digest long, doc long, start int, size int")
+
+    columns = ["digest", "doc", "start", "size"]
+    places = texts.mapInPandas(_pieces(least, shared, columns), "digest long, doc long, start int, size int")
+    firsts = places.groupBy("digest").agg(F.min("doc").alias("first")).join(marks, "digest", "left")
     whole = F.array(F.struct(F.lit(0).alias("begins"), F.col("size").alias("ends")))
+    parts = F.when(F.col("doc") > F.col("first"), whole).otherwise(F.arrays_zip("begins", "ends"))
     return (
-        places.join(repeats, ["anchor", "digest"])
-        .select("doc", "start", F.explode(F.when(F.col("doc") > F.col("first"), whole).otherwise(F.arrays_zip("begins", "ends"))).alias("span"))
+        places.join(firsts, "digest")
+        .select("doc", "start", F.explode(parts).alias("span"))
         .select("doc", (F.col("start") + F.col("span.begins")).alias("begin"), (F.col("start") + F.col("span.ends")).alias("end"))
     )
 
