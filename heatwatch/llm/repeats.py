@@ -22,6 +22,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from heatwatch.session import freed_shuffles, materialize
+
 #: Bytes of the strings whose least hash anchors a window.
 ANCHOR_BYTES = 16
 #: Bits (2 to this power, 16 MB) of the filters that tell which anchors may be worth a closer look.
@@ -183,8 +185,9 @@ def _filter(anchors: DataFrame):
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
     )
     bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
-    for row in maps.collect():
-        bits[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    with freed_shuffles(anchors.sparkSession):
+        for row in maps.collect():
+            bits[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
     return anchors.sparkSession.sparkContext.broadcast(bits.ravel())
 
 
@@ -276,7 +279,7 @@ def remove_repeats(docs: DataFrame, least: int = 50, id_col: str = "doc_id", tex
     id stay whole.  Rows with equal ids are one document, and do not remove each other's text.
     """
     spans = repeated_spans(docs, least, id_col, text_col)
-    by_doc = spans.groupBy("doc").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    by_doc = materialize(spans.groupBy("doc").agg(F.collect_set(F.struct("begin", "end")).alias("spans")))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pd.Series, begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
