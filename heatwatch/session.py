@@ -60,7 +60,7 @@ def fresh_location(spark: SparkSession, name: str) -> str:
 
 @contextmanager
 def freed_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Free the shuffle files of each query run inside as soon as it ends.
+    """Free the shuffle files of each query built and run inside as soon as it ends.
 
     For steps whose result is kept elsewhere, so that a job of many steps
     needs disk for one of them at a time.
@@ -83,7 +83,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     with freed_shuffles(df.sparkSession):
-        return df.checkpoint(eager=True)
+        return df.select("*").checkpoint(eager=True)
 
 
 def utc(spark: SparkSession) -> None:
