@@ -181,12 +181,10 @@ def _pieces(least: int, wanted, columns: list[str]):
 def _filter(anchors: DataFrame):
     """A broadcast bit for each value of the low bits of ``anchor`` that occurs."""
     place = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1
-    maps = anchors.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
     bits = np.zeros((1 << FILTER_BITS - 15, 4096), np.uint8)
     with freed_shuffles(anchors.sparkSession):
-        for row in maps.collect():
+        maps = anchors.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+        for row in maps.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect():
             bits[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
     return anchors.sparkSession.sparkContext.broadcast(bits.ravel())
 
