@@ -31,7 +31,7 @@ FILTER_BITS = 27
 #: Text that is hashed at once, in bytes; a longer text is hashed by itself.
 CHUNK_BYTES = 1 << 18
 #: Text that is indexed together, in bytes; pieces with one anchor are never parted.
-INDEX_BYTES = 1 << 21
+INDEX_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _END = 0xFF  # does not occur in UTF-8
@@ -192,15 +192,15 @@ def _filter(anchors: DataFrame):
 def _index(least: int):
     """Index the pieces of whole anchors together, and return which parts of them an earlier document has."""
 
-    def mark(rows: pd.DataFrame) -> pd.DataFrame:
+    def mark(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         rows = rows[rows["anchor"].duplicated(keep=False)]
         if not len(rows):
-            return pd.DataFrame({"digest": [], "begins": [], "ends": []})
+            return
         runs = [_runs(windows) for windows in earlier_matches(rows["piece"].tolist(), rows["first"].to_numpy(), least)]
         out = pd.DataFrame({
             "digest": rows["digest"].to_numpy(), "begins": [begin for begin, _ in runs], "ends": [end + least - 1 for _, end in runs]
         })
-        return out[out["begins"].str.len() > 0]
+        yield out[out["begins"].str.len() > 0]
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest: list[pd.DataFrame] = []
@@ -212,10 +212,10 @@ def _index(least: int):
                 continue
             rows = pd.concat(rest, ignore_index=True)
             unfinished = (rows["anchor"] == rows["anchor"].iloc[-1]).to_numpy()
-            yield mark(rows[~unfinished])
+            yield from mark(rows[~unfinished])
             rest, held = [rows[unfinished]], 0
         if rest:
-            yield mark(pd.concat(rest, ignore_index=True))
+            yield from mark(pd.concat(rest, ignore_index=True))
 
     return index
 
