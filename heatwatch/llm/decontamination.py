@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatwatch.llm.words import plain_words, shingle_set
+from heatwatch.llm.words import plain_words, row_key, shingle_set
 from heatwatch.session import materialize
 
 #: The filter that documents' shingles pass first has 2 to this power bits (2 MB), whatever the size of the benchmark.
@@ -29,7 +29,7 @@ def _filter_bits(hashes: DataFrame) -> np.ndarray:
     place = F.col("hash").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     rows = (
         hashes.groupBy(F.shiftright(place, 6).alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(hash & 63 AS int))")).alias("bits"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 AS int))")).alias("bits"))
         .toPandas()
     )
     bits = np.zeros(1 << FILTER_BITS - 6, np.int64)
@@ -96,7 +96,11 @@ def contained_items(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 5, share: float = 0.8, id_col: str = "doc_id") -> DataFrame:
-    """Leave out the documents that contain a benchmark item."""
-    found = contained_items(docs, benchmark, width, share, id_col).select(id_col).distinct()
-    return docs.join(found, id_col, "left_anti").select(docs.columns)
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, width: int = 5, share: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Leave out the documents that contain a benchmark item, also those without an id."""
+    keyed = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    found = contained_items(keyed, benchmark, width, share, id_col="key").select("key").distinct()
+    rows = docs.select(F.struct("*").alias("doc"), row_key(id_col, text_col).alias("key"))
+    return rows.join(found, "key", "left_anti").select("doc.*")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwatch.llm.components import connected_components
-from heatwatch.llm.words import shingle_digests, split_words
+from heatwatch.llm.words import row_key, shingle_digests, split_words
 from heatwatch.session import materialize
 
 #: Shards with more fingerprints than this are cut into smaller ones.
@@ -152,21 +152,14 @@ def _with_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield None
 
 
-def near_duplicates(
-    docs: DataFrame, width: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """Fingerprint and component of every document.
-
-    ``width`` is the number of words in a shingle and ``radius`` the number of
-    bits in which linked fingerprints may differ.  Returns the id,
-    ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the smallest
-    id reachable over links.  Null and empty texts have the fingerprint zero,
-    and are linked like any other.  Rows with equal ids are one document each,
-    with the same component if their texts are alike; a null id joins the
-    component of its text, but never names one.
-    """
+def _grouped(docs: DataFrame, width: int, radius: int, id_col: str, text_col: str) -> DataFrame:
+    """Row key, id, fingerprint value and component of every document."""
     marks = materialize(
-        docs.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), width).alias("value"))
+        docs.select(
+            row_key(id_col, text_col).alias("key"),
+            F.col(id_col).alias("id"),
+            fingerprint_column(F.col(text_col), width).alias("value"),
+        )
     )
     heads = materialize(marks.groupBy("value").agg(F.min("id").alias("head")))
     named = heads.where("head is not null")
@@ -193,16 +186,42 @@ def near_duplicates(
     )
     merged = connected_components(links).withColumnRenamed("node", "head")
     labels = heads.join(merged, "head", "left").select("value", F.coalesce("component", "head").alias("component_id"))
-    return marks.join(labels, "value").select(
+    return marks.join(labels, "value")
+
+
+def near_duplicates(
+    docs: DataFrame, width: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """Fingerprint and component of every document.
+
+    ``width`` is the number of words in a shingle and ``radius`` the number of
+    bits in which linked fingerprints may differ.  Returns the id,
+    ``fingerprint`` (16 hexadecimal digits) and ``component_id``, the smallest
+    id reachable over links.  Null and empty texts have the fingerprint zero,
+    and are linked like any other.  Rows with equal ids are one document each,
+    with the same component if their texts are alike; a null id joins the
+    component of its text, but never names one.
+    """
+    return _grouped(docs, width, radius, id_col, text_col).select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("value")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 3, radius: int = 2, id_col: str = "doc_id") -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates.
 
-    Rows without an id stay, since no other document can stand for them.
+    Of rows with the same id and text, one stays.  Rows without an id stay
+    once each, since no other document can stand for them.
     """
-    found = near_duplicates(docs, width, radius, id_col)
-    copies = found.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return docs.join(copies, id_col, "left_anti").select(docs.columns)
+    found = _grouped(docs, width, radius, id_col, text_col)
+    copy = F.coalesce(F.col("id") != F.col("component_id"), F.lit(False))
+    marked = found.groupBy("key").agg(F.bool_or(copy).alias("copy"), F.count("*").alias("rows"))
+    marked = materialize(marked.where("copy OR rows > 1"))
+    rows = docs.select(F.struct("*").alias("doc"), row_key(id_col, text_col).alias("key"))
+    kept = rows.join(marked.select("key"), "key", "left_anti").select("doc.*")
+    repeated = marked.where("NOT copy").select("key")
+    if repeated.take(1):
+        kept = kept.union(rows.join(repeated, "key").dropDuplicates(["key"]).select("doc.*"))
+    return kept

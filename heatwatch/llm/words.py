@@ -1,9 +1,11 @@
-"""Words and word shingles of a text, as hashes in numpy arrays."""
+"""Words and word shingles of texts, and their hashes."""
 
 from __future__ import annotations
 
 import numpy as np
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _HASH = xxhash.xxh64_intdigest
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -14,6 +16,11 @@ _PLAIN = bytes(
 )
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """A hash that stands for a document, even where ids are null or repeat."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
 def split_words(text: str | None) -> list[bytes]:
     """The words between ASCII white space, with A-Z lower-cased, as UTF-8."""
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
