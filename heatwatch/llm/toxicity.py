@@ -105,7 +105,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str], id_co
     """Train on labelled documents; ``labels`` has the id and a 0/1 column per category.
 
     At most :data:`SAMPLE_ROWS` labelled documents are used.  Null labels count as 0.
-    Without labelled rows every probability is one half.
+    Without labelled rows every probability is zero.
     """
     known = labels.select("*").where(F.col(id_col).isNotNull()).orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_ROWS)
     flags = [F.coalesce(F.col(name), F.lit(0)).cast("int").alias(name) for name in categories]
@@ -120,24 +120,29 @@ def fit_chain(sample: DataFrame, categories: list[str]) -> ToxicityChain:
     def present(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [sorted(features[f] for f in text_features(text) if f in features) for text in batch["text"]]
-            yield pd.DataFrame({"present": found} | {name: batch[name] for name in categories})
+            yield pd.DataFrame({"present": found} | {name: batch[name] for name in ["fold", *categories]})
 
-    rows = sample.mapInPandas(present, "present array<int>, " + ", ".join(f"{name} int" for name in categories))
-    grouped = rows.groupBy("present", *categories).count().orderBy("present", *categories).toPandas()
+    # Folds part texts, not feature sets, so that each fold's model has seen the features of the others.
+    parted = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int"))
+    keys = ["fold", *categories]
+    rows = parted.mapInPandas(present, "present array<int>, " + ", ".join(f"{name} int" for name in keys))
+    grouped = rows.groupBy("present", *keys).count().orderBy("present", *keys).toPandas()
     if not len(grouped):
-        return ToxicityChain(categories, {}, [np.zeros(i + 1) for i in range(len(categories))])
+        return ToxicityChain(categories, {}, [np.r_[np.zeros(i), -50.0] for i in range(len(categories))])
     x = np.zeros((len(grouped), len(features)))
     for i, indexes in enumerate(grouped["present"]):
         x[i, np.asarray(indexes, int)] = 1
     weight = grouped["count"].to_numpy(float)
-    fold, models = np.arange(len(grouped)) % FOLDS, []
+    fold, models = grouped["fold"].to_numpy(), []
     for name in categories:
         y = grouped[name].to_numpy(float)
-        models.append(fit_logistic(x, y, weight, l2=RIDGE, steps=1000))
+        models.append(fit_logistic(x, y, weight, l2=RIDGE))
+        if name == categories[-1]:
+            break
         held_out = np.empty(len(y))
         for k in range(FOLDS):
             test, rest = fold == k, fold != k
-            model = fit_logistic(x[rest], y[rest], weight[rest], l2=RIDGE, steps=1000) if rest.any() else models[-1]
+            model = fit_logistic(x[rest], y[rest], weight[rest], l2=RIDGE) if rest.any() else models[-1]
             held_out[test] = sigmoid(x[test] @ model[:-1] + model[-1])
         x = np.column_stack([x, held_out])
     return ToxicityChain(categories, features, models)
