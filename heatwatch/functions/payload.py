@@ -34,7 +34,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 _FIELDS_AS_TEXT = "struct<" + ",".join(f"{k}:string" for k in REQUIRED_KEYS) + ">"
 _FIELDS_AS_BOOL = "struct<" + ",".join(f"{k}:boolean" for k in NUMERIC_KEYS) + ">"
 
-REPLACEMENT_CHAR = "�"
+REPLACEMENT_CHAR = "\ufffd"
+# Two code points that no text may use, to keep a genuine replacement character apart.
+_GENUINE = "\ufdd0\ufdd1"
 
 # Python float() syntax for text: optional sign, digits with single
 # underscores between them, optional fraction and exponent, or nan / inf /
@@ -61,12 +63,12 @@ _OBJECT_START = r"^[ \t\r\n]*\{"
 def clean_text(value: Column) -> Column:
     """Binary payload to text with invalid UTF-8 bytes dropped.
 
-    A genuine U+FFFD in the payload is kept as its JSON escape so that only
-    the markers of invalid bytes are removed.
+    A genuine U+FFFD in the payload stays; only the markers of invalid bytes
+    are removed.
     """
-    raw = value.cast("string")
-    raw = F.replace(raw, F.lit(REPLACEMENT_CHAR), F.lit("\\uFFFD"))
-    return F.replace(F.make_valid_utf8(raw), F.lit(REPLACEMENT_CHAR), F.lit(""))
+    raw = F.replace(value.cast("string"), F.lit(REPLACEMENT_CHAR), F.lit(_GENUINE))
+    valid = F.replace(F.make_valid_utf8(raw), F.lit(REPLACEMENT_CHAR), F.lit(""))
+    return F.replace(valid, F.lit(_GENUINE), F.lit(REPLACEMENT_CHAR))
 
 
 def is_blank(text: Column) -> Column:
@@ -99,8 +101,12 @@ def _is_json(text: Column, wrapped: Column) -> Column:
         "struct<v:string,_corrupt:string>",
         {**_STRICT_JSON, "columnNameOfCorruptRecord": "_corrupt"},
     )
-    ends_with_bracket = F.rtrim(text).endswith("]")
-    return one_doc & F.when(ends_with_bracket, in_object["_corrupt"].isNull()).otherwise(F.lit(True))
+    # Only a "]" in the text can close the first wrapper early.
+    nothing_follows = F.when(text.contains("]"), in_object["_corrupt"].isNull()).otherwise(F.lit(True))
+    # The parser also reads numbers such as +Infinity and INF, which JSON does not have.
+    outside_strings = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*+"', "")
+    other_number = F.when(text.rlike(r"\+I|INF"), outside_strings.rlike(r"\+I|INF")).otherwise(F.lit(False))
+    return one_doc & nothing_follows & ~other_number
 
 
 def _is_object(text: Column) -> Column:
@@ -142,9 +148,9 @@ def iso_timestamp(text: Column) -> Column:
     def part(start: int, length: int) -> Column:
         return F.substring(text, start, length)
 
-    tail = F.substring(text, 20, 1 << 20)
+    tail = F.substring(text, F.lit(20), F.length(text))
     fraction_text = F.regexp_extract(tail, r"^(\.[0-9]+)?", 1)
-    zone = F.substring(tail, F.length(fraction_text) + 1, 1 << 20)
+    zone = F.substring(tail, F.length(fraction_text) + 1, F.length(tail))
     seconds = F.concat(part(18, 2), F.substring(fraction_text, 1, 7)).cast("decimal(18,6)")
     offset = (
         F.when(zone.isin("", "Z"), F.lit("+00:00"))

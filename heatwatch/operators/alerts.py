@@ -41,7 +41,7 @@ from pyspark.sql.window import Window
 
 from ..functions.timewindows import window_end, window_start
 from ..schemas import ALERT_COLUMNS, ALERT_LEVEL, DEFAULT_THRESHOLD, WINDOW_MINUTES
-from .summary import hot
+from .summary import differs, hot
 
 DEFAULT_CHUNK_IDS = 1 << 24
 
@@ -167,10 +167,10 @@ def merge(stored: DataFrame, fired: DataFrame) -> DataFrame:
     A fired alert replaces every column of the stored row, ``created_at``
     included; other stored rows stay as they are.
     """
-    kept = stored.select(*ALERT_COLUMNS).join(
+    kept = stored.join(
         fired.select("building_id", "window_start"), ["building_id", "window_start"], "left_anti"
     )
-    return kept.unionByName(fired.select(*ALERT_COLUMNS))
+    return kept.select(*ALERT_COLUMNS).unionByName(fired.select(*ALERT_COLUMNS))
 
 
 def recheck(
@@ -222,16 +222,10 @@ def drift(stored: DataFrame, computed: DataFrame) -> DataFrame:
     """Keys where the stored alert table and recomputed alerts disagree."""
     s = stored.select("building_id", "window_start", F.col("avg_temperature").alias("stored_avg"), F.lit(True).alias("_s"))
     c = computed.select("building_id", "window_start", F.col("avg_temperature").alias("computed_avg"), F.lit(True).alias("_c"))
-    a, b = F.col("stored_avg"), F.col("computed_avg")
-    differs = (
-        F.when(F.isnan(a) & F.isnan(b), False)
-        .when(F.isnan(a) | F.isnan(b), True)
-        .otherwise(F.abs(a - b) > F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b)))
-    )
     status = (
         F.when(F.col("_c").isNull(), F.lit("stored_only"))
         .when(F.col("_s").isNull(), F.lit("computed_only"))
-        .when(differs, F.lit("different"))
+        .when(differs(F.col("stored_avg"), F.col("computed_avg")), F.lit("different"))
     )
     return (
         s.join(c, ["building_id", "window_start"], "full_outer")

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from ..functions.payload import clean_text, validate
 from ..functions.timewindows import seconds_between
 from ..schemas import READING_COLUMNS
+from ..session import materialize
 
 ACCEPTED = "accepted"
+QUARANTINE_COLUMNS = ["id", "kafka_partition", "kafka_offset", "msg_value", "outcome", "detail", "created_at"]
 
 
 def checked_messages(messages: DataFrame) -> DataFrame:
@@ -63,19 +65,26 @@ def accepted_readings(messages: DataFrame) -> DataFrame:
     return message_checks(messages).filter(F.col("outcome") == ACCEPTED).select(*READING_COLUMNS)
 
 
-def rejected_messages(messages: DataFrame) -> DataFrame:
-    """Quarantine: rejected messages with their raw bytes and reason, one per ``msg_id``."""
-    return checked_messages(messages).filter(F.col("c.outcome") != ACCEPTED).select(
+def message_log(messages: DataFrame) -> DataFrame:
+    """One row per ``msg_id``: its envelope, outcome and reading; only rejected messages keep their raw bytes."""
+    rejected = F.col("c.outcome") != ACCEPTED
+    return checked_messages(messages).select(
         F.col("msg_id").alias("id"),
         "kafka_partition",
         "kafka_offset",
-        "msg_value",
+        F.when(rejected, F.col("msg_value")).alias("msg_value"),
         F.col("c.outcome").alias("outcome"),
         F.col("c.detail").alias("detail"),
+        *_reading(),
         "created_at",
     )
 
 
+def rejected_messages(messages: DataFrame) -> DataFrame:
+    """Quarantine: rejected messages with their raw bytes and reason, one per ``msg_id``."""
+    return message_log(messages).filter(F.col("outcome") != ACCEPTED).select(*QUARANTINE_COLUMNS)
+
+
 def future_dated(readings: DataFrame) -> DataFrame:
     """Readings dated after their own arrival; they can hold a building's newest window."""
     return readings.filter(F.col("recorded_at") > F.col("created_at")).select(
@@ -121,14 +130,17 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def number_file_readings(file_readings: DataFrame, first_id: int, created_at=None) -> DataFrame:
     """Give file readings point ids rising in file and line order, starting at ``first_id``.
 
-    The readings are range-partitioned on ``(file_name, line_no)``; each
+    The readings are range-partitioned on ``(file_name, line_no)`` and stored
+    with their partition's number, which a second run could deal otherwise; each
     partition's row count is aggregated (one small row per partition) and
     its running total gives the partition's first id, so numbering needs no
     single-task global sort.
     """
     from pyspark.sql.window import Window
 
-    ordered = file_readings.repartitionByRange("file_name", "line_no").withColumn("_pid", F.spark_partition_id())
+    ordered = materialize(
+        file_readings.repartitionByRange("file_name", "line_no").withColumn("_pid", F.spark_partition_id())
+    )
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -147,7 +159,3 @@ def number_file_readings(file_readings: DataFrame, first_id: int, created_at=Non
         "geom",
         stamp.alias("created_at"),
     )
-
-
-def reading_columns(df: DataFrame) -> DataFrame:
-    return df.select(*READING_COLUMNS)

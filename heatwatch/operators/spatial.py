@@ -70,6 +70,10 @@ def choose_cell_size(prepared: DataFrame) -> float:
 
 
 def _cell(v: Column, size: Column) -> Column:
+    """Number of the cell that holds a coordinate.
+
+    Null beyond 1e15 cells from the origin, where no building has cells.
+    """
     scaled = v / size
     return F.when(geo.is_finite(scaled) & (F.abs(scaled) < F.lit(1e15)), F.floor(scaled))
 
@@ -90,16 +94,13 @@ def build_index(
     )
     size = cell_size or choose_cell_size(prepared)
 
-    def lvl_cells(lvl: int) -> Column:
-        width = size * LEVEL_FACTOR ** lvl
-        nx = F.floor(F.col("box.xmax") / width) - F.floor(F.col("box.xmin") / width) + 1
-        ny = F.floor(F.col("box.ymax") / width) - F.floor(F.col("box.ymin") / width) + 1
-        return nx * ny
-
-    # Smallest level whose cell count fits; 12 levels reach any finite extent on Earth.
-    level = F.lit(12)
-    for lvl in range(11, -1, -1):
-        level = F.when(lvl_cells(lvl) <= max_cells, F.lit(lvl)).otherwise(level)
+    # The lowest level on which a building covers few enough cells each way and
+    # lies within 2**49 cells of the origin, so that cell numbers are exact.
+    each_way = max(1.0, math.sqrt(max_cells) - 2)
+    half = F.greatest(F.col("box.xmax") / 2 - F.col("box.xmin") / 2, F.col("box.ymax") / 2 - F.col("box.ymin") / 2)
+    far = F.greatest(*[F.abs(F.col(f"box.{side}")) for side in ("xmin", "xmax", "ymin", "ymax")])
+    needed = F.greatest(half / (each_way / 2), far / 2.0**49, F.lit(size)) / size
+    level = F.ceil(F.log(needed) / math.log(LEVEL_FACTOR) - 1e-9).cast("int")
     leveled = prepared.withColumn("level", level).withColumn(
         "csize", F.lit(size) * F.pow(F.lit(float(LEVEL_FACTOR)), F.col("level"))
     )
@@ -242,6 +243,12 @@ def boundary_pairs(readings: DataFrame, index: SpatialIndex) -> DataFrame:
     )
 
 
+def insert_missing(stored: DataFrame, enriched: DataFrame) -> DataFrame:
+    """The enriched table after inserting the points that it does not hold yet."""
+    known = stored.select("sensor_point_id")
+    return stored.select(*_ENRICHED).unionByName(enriched.join(known, "sensor_point_id", "left_anti").select(*_ENRICHED))
+
+
 def backfill(points: DataFrame, enriched: DataFrame, index: SpatialIndex) -> DataFrame:
     """Match stored points that have no enriched row yet; earlier rows stay as they are.
 

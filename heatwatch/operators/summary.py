@@ -97,7 +97,7 @@ def refresh(
     readings of those windows (``history``) plus the new ones; the history is
     narrowed to the touched keys with a semi join, so the recomputation reads
     only the affected windows' rows.  A new reading already in the history
-    (same ``sensor_point_id``) counts once, so applying the same readings
+    (same building, window and ``sensor_point_id``) counts once, so applying the same readings
     twice gives the same table.  ``updated_at`` is the newest ``created_at``
     of the new readings; ``created_at`` is kept from the stored row.
     """
@@ -109,7 +109,8 @@ def refresh(
     old = with_window(history.select(*cols), minutes).join(
         touched.select("building_id", "window_start"), ["building_id", "window_start"], "left_semi"
     )
-    new_only = fresh.join(old.select("sensor_point_id"), "sensor_point_id", "left_anti")
+    same = ["building_id", "window_start", "sensor_point_id"]
+    new_only = fresh.join(old.select(*same), same, "left_anti")
     recomputed = (
         old.unionByName(new_only)
         .groupBy("building_id", "window_start")
@@ -117,9 +118,9 @@ def refresh(
         .join(touched, ["building_id", "window_start"])
         .join(building_names(buildings), "building_id")
     )
-    kept = stored.select(*SUMMARY_COLUMNS).join(
+    kept = stored.join(
         touched.select("building_id", "window_start"), ["building_id", "window_start"], "left_anti"
-    )
+    ).select(*SUMMARY_COLUMNS)
     stored_created = stored.select("building_id", "window_start", F.col("created_at").alias("_stored_created"))
     changed = recomputed.join(stored_created, ["building_id", "window_start"], "left").select(
         "building_id",
@@ -134,15 +135,22 @@ def refresh(
     return kept.unionByName(changed)
 
 
-def _differs(a, b):
-    """More than 1e-9 relative apart, or exactly one side null; two NaN agree."""
-    both_nan = F.isnan(a) & F.isnan(b)
+def differs(a, b):
+    """More than 1e-9 relative apart, or exactly one side null; equal infinities and two NaN agree."""
     one_null = a.isNull() != b.isNull()
-    gap = F.abs(a - b) > F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b))
-    return F.when(one_null, True).when(a.isNull(), False).when(both_nan, False).when(
+    endless = (F.abs(a) == float("inf")) | (F.abs(b) == float("inf"))
+    gap = endless | (F.abs(a - b) > F.lit(1e-9) * F.greatest(F.abs(a), F.abs(b)))
+    return F.when(one_null, True).when(a.isNull(), False).when(a == b, False).when(
         F.isnan(a) | F.isnan(b), True).otherwise(F.coalesce(gap, F.lit(True)))
 
 
+def upsert(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """A stored summary table after fresh rows replace those of the same building and window."""
+    keys = ["building_id", "window_start"]
+    kept = stored.join(fresh.select(*keys), keys, "left_anti")
+    return kept.select(*SUMMARY_COLUMNS).unionByName(fresh.select(*SUMMARY_COLUMNS))
+
+
 def drift(stored: DataFrame, computed: DataFrame) -> DataFrame:
     """Keys where a stored summary disagrees with a recomputed one."""
     s = stored.select("building_id", "window_start", F.col("avg_temperature").alias("stored_avg"),
@@ -153,8 +161,8 @@ def drift(stored: DataFrame, computed: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("_c").isNull(), F.lit("stored_only"))
         .when(F.col("_s").isNull(), F.lit("computed_only"))
-        .when(_differs(F.col("stored_avg"), F.col("computed_avg"))
-              | _differs(F.col("stored_max"), F.col("computed_max")), F.lit("different"))
+        .when(differs(F.col("stored_avg"), F.col("computed_avg"))
+              | differs(F.col("stored_max"), F.col("computed_max")), F.lit("different"))
     )
     return joined.withColumn("status", status).filter(F.col("status").isNotNull()).select(
         "building_id", "window_start", "status", "stored_avg", "stored_max", "computed_avg", "computed_max"

@@ -1,10 +1,12 @@
 """Batch jobs over a folder of stored tables.
 
 Each function takes a session and the folder that holds the tables (one
-Parquet dataset per table name) and returns a lazy DataFrame; nothing is
-collected.  ``run_heat_monitor_batch`` is the catch-up run that writes all
-maintained tables to a new folder; intermediate results read by several
-steps are checkpointed to the session's shared checkpoint folder.
+Parquet dataset per table name) and returns a DataFrame.  Stored tables are
+only read: a job that changes one writes the new version to a fresh location in
+the session's shared checkpoint folder, and returns the rows it is named for
+from what it wrote.  Jobs that match readings build the grid index first.
+``run_heat_monitor_batch`` is the catch-up run that writes all maintained
+tables to a given folder.
 """
 
 from __future__ import annotations
@@ -16,8 +18,8 @@ from pyspark.sql import functions as F
 
 from ..operators import alerts, ingest, maintenance, reports, spatial, summary, topic
 from ..schemas import DEFAULT_THRESHOLD, OUTCOMES, READING_COLUMNS
-from ..session import materialize
-from ..sources.tables import Lake
+from ..session import fresh_location, materialize
+from ..sources.tables import Lake, save, save_records
 
 # ---------------------------------------------------------------- inputs
 
@@ -55,8 +57,17 @@ def _alerts(lake: Lake, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
 
 
 def ingest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted readings of the topic, one per message id."""
-    return _readings(_lake(spark, base_dir))
+    """Accepted readings of the topic, one per message id.
+
+    Writes the point table with the readings it did not hold yet, by event
+    date, and the quarantine of rejected messages.
+    """
+    lake = _lake(spark, base_dir)
+    log = save(ingest.message_log(lake.sensor_messages), "message-log")
+    readings = log.filter(F.col("outcome") == ingest.ACCEPTED).select(*READING_COLUMNS)
+    save(log.filter(F.col("outcome") != ingest.ACCEPTED).select(*ingest.QUARANTINE_COLUMNS), "rejected-messages")
+    save(maintenance.append_points(lake.sensor_points, readings), "sensor-points", by_date=True)
+    return readings
 
 
 def message_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,8 +79,8 @@ def message_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Quarantine of rejected messages with raw bytes and reason."""
-    return ingest.rejected_messages(_lake(spark, base_dir).sensor_messages)
+    """Quarantine of rejected messages with raw bytes and reason, as written."""
+    return save(ingest.rejected_messages(_lake(spark, base_dir).sensor_messages), "rejected-messages")
 
 
 def outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,8 +97,18 @@ def future_dated_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_json_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted readings of dropped JSON Lines files, one per file line."""
-    return ingest.accepted_file_readings(_lake(spark, base_dir).sensor_files)
+    """Accepted readings of dropped JSON Lines files, one per file line.
+
+    Writes the point table with these readings under new ids, which rise in
+    file and line order, and the quarantine of rejected lines.
+    """
+    lake = _lake(spark, base_dir)
+    readings = save(ingest.accepted_file_readings(lake.sensor_files), "file-readings")
+    save(ingest.rejected_lines(lake.sensor_files), "rejected-lines")
+    last = lake.sensor_points.agg(F.max("id")).first()[0] or 0
+    numbered = ingest.number_file_readings(readings, last + 1)
+    save(lake.sensor_points.select(*READING_COLUMNS).unionByName(numbered), "sensor-points", by_date=True)
+    return readings
 
 
 def file_line_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,18 +140,19 @@ def partition_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def archive_points_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored point table after appending the topic's new accepted readings."""
+    """The stored point table after appending the topic's new accepted readings, written by event date."""
     lake = _lake(spark, base_dir)
-    return maintenance.append_points(lake.sensor_points, _readings(lake))
+    return save(maintenance.append_points(lake.sensor_points, _readings(lake)), "sensor-points", by_date=True)
 
 
 # ---------------------------------------------------------------- buildings and matching
 
 
 def load_buildings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Buildings whose geometry is usable."""
-    usable, _ = maintenance.load_buildings(_lake(spark, base_dir).buildings)
-    return usable
+    """Buildings whose geometry is usable, as written; the others go to a quarantine table."""
+    usable, invalid = maintenance.load_buildings(_lake(spark, base_dir).buildings)
+    save(invalid, "invalid-buildings")
+    return save(usable, "buildings")
 
 
 def building_list(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,8 +172,14 @@ def points_in_buildings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def enriched_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings with the lowest id of the buildings containing them."""
-    return _enriched(_lake(spark, base_dir))
+    """Readings with the lowest id of the buildings containing them.
+
+    Writes the enriched table with the points it did not hold yet.
+    """
+    lake = _lake(spark, base_dir)
+    enriched = save(_enriched(lake), "enriched-readings")
+    save(spatial.insert_missing(lake.sensor_enriched_events, enriched), "sensor-enriched-events")
+    return enriched
 
 
 def unmatched_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,7 +203,8 @@ def overlap_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 def enrichment_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     """The enriched table after matching stored points that have no match yet."""
     lake = _lake(spark, base_dir)
-    return spatial.backfill(lake.sensor_points, lake.sensor_enriched_events, _index(lake))
+    filled = spatial.backfill(lake.sensor_points, lake.sensor_enriched_events, _index(lake))
+    return save(filled, "sensor-enriched-events")
 
 
 def unenriched_points(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -191,33 +220,51 @@ def enrichment_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cascade_purge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Orphan status of every enriched, summary and alert row."""
+    """Orphan status of every enriched, summary and alert row.
+
+    Writes the three tables without their orphans, and the removed rows aside.
+    """
     lake = _lake(spark, base_dir)
-    return maintenance.orphans(
-        lake.buildings, lake.sensor_points, lake.sensor_enriched_events, lake.building_heat_summary, lake.building_heat_alert
-    )
+    tables = {
+        "sensor_enriched_events": lake.sensor_enriched_events,
+        "building_heat_summary": lake.building_heat_summary,
+        "building_heat_alert": lake.building_heat_alert,
+    }
+    status = save(maintenance.orphans(lake.buildings, lake.sensor_points, *tables.values()), "orphans")
+    for name, table in tables.items():
+        kept, removed = maintenance.prune(table, status, name)
+        save(kept, f"{name}-kept")
+        save(removed, f"{name}-removed")
+    return status
 
 
 # ---------------------------------------------------------------- summaries
 
 
 def window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Average and maximum per building and 10-minute window of the topic's readings."""
-    return _summary(_lake(spark, base_dir))
+    """Average and maximum per building and 10-minute window of the topic's readings.
+
+    Writes the summary table with these rows in place of those of the same windows.
+    """
+    lake = _lake(spark, base_dir)
+    rows = save(_summary(lake), "window-summary")
+    save(summary.upsert(lake.building_heat_summary, rows), "building-heat-summary")
+    return rows
 
 
 def archive_window_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Full rebuild of the summary table from the stored enriched events."""
+    """Full rebuild of the summary table from the stored enriched events, as written."""
     lake = _lake(spark, base_dir)
-    return summary.window_summary(lake.sensor_enriched_events, lake.buildings)
+    return save(summary.window_summary(lake.sensor_enriched_events, lake.buildings), "building-heat-summary")
 
 
 def summary_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored summary table after merging the topic's enriched readings."""
+    """The stored summary table after merging the topic's enriched readings, as written."""
     lake = _lake(spark, base_dir)
-    return summary.refresh(
+    merged = summary.refresh(
         lake.building_heat_summary, lake.sensor_enriched_events, _enriched(lake, reuse=True), lake.buildings
     )
+    return save(merged, "building-heat-summary")
 
 
 def latest_windows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -243,8 +290,10 @@ def summary_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def name_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored summary and alert rows whose building name is stale."""
+    """Stored summary and alert rows whose building name is stale; writes both tables with current names."""
     lake = _lake(spark, base_dir)
+    save(maintenance.with_current_names(lake.building_heat_summary, lake.buildings), "building-heat-summary")
+    save(maintenance.with_current_names(lake.building_heat_alert, lake.buildings), "building-heat-alert")
     return maintenance.stale_names(lake.building_heat_summary, lake.building_heat_alert, lake.buildings)
 
 
@@ -252,8 +301,14 @@ def name_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def heat_alerts(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Latched alerts over the topic's enriched readings in arrival order."""
-    return _alerts(_lake(spark, base_dir), threshold)
+    """Latched alerts over the topic's enriched readings in arrival order.
+
+    Writes the alert table with these alerts merged in.
+    """
+    lake = _lake(spark, base_dir)
+    fired = save(_alerts(lake, threshold), "heat-alerts")
+    save(alerts.merge(lake.building_heat_alert, fired), "building-heat-alert")
+    return fired
 
 
 def archive_heat_alerts(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -263,9 +318,9 @@ def archive_heat_alerts(spark: SparkSession, base_dir: str, threshold: float = D
 
 
 def alert_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored alert table after merging the alerts fired by the topic."""
+    """The stored alert table after merging the alerts fired by the topic, as written."""
     lake = _lake(spark, base_dir)
-    return alerts.merge(lake.building_heat_alert, _alerts(lake))
+    return save(alerts.merge(lake.building_heat_alert, _alerts(lake)), "building-heat-alert")
 
 
 def missed_hot_windows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -290,11 +345,18 @@ def late_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return alerts.late_readings(_enriched(_lake(spark, base_dir), reuse=True))
 
 
-def alert_recheck(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """The alert table after re-checking each building's newest stored window."""
+def alert_recheck(
+    spark: SparkSession, base_dir: str, threshold: float = DEFAULT_THRESHOLD, keys: DataFrame | None = None
+) -> DataFrame:
+    """The alert table after re-checking some stored windows, as written.
+
+    ``keys`` has ``building_id`` and ``window_start``; by default they are
+    each building's newest window.
+    """
     lake = _lake(spark, base_dir)
-    keys = summary.latest_windows(lake.building_heat_summary)
-    return alerts.recheck(lake.building_heat_alert, lake.building_heat_summary, lake.buildings, keys, threshold)
+    keys = keys or summary.latest_windows(lake.building_heat_summary)
+    checked = alerts.recheck(lake.building_heat_alert, lake.building_heat_summary, lake.buildings, keys, threshold)
+    return save(checked, "building-heat-alert")
 
 
 def alert_drift(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -312,9 +374,10 @@ def building_status(spark: SparkSession, base_dir: str, n: int = 50) -> DataFram
 
 
 def building_status_json(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame:
-    """The status rows as JSON records."""
+    """The status rows as JSON records, also written as a file of JSON lines."""
     rows = building_status(spark, base_dir, n)
-    return reports.json_records(rows, ["position"], [c for c in rows.columns if c != "position"])
+    records = reports.json_records(rows, ["position"], [c for c in rows.columns if c != "position"])
+    return save_records(records, "building-status-json")
 
 
 def recent_alerts(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame:
@@ -323,9 +386,10 @@ def recent_alerts(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame:
 
 
 def recent_alerts_json(spark: SparkSession, base_dir: str, n: int = 50) -> DataFrame:
-    """The recent alerts as JSON records."""
+    """The recent alerts as JSON records, also written as a file of JSON lines."""
     rows = recent_alerts(spark, base_dir, n)
-    return reports.json_records(rows, ["position"], [c for c in rows.columns if c != "position"])
+    records = reports.json_records(rows, ["position"], [c for c in rows.columns if c != "position"])
+    return save_records(records, "recent-alerts-json")
 
 
 def building_history(spark: SparkSession, base_dir: str, building_id: int = 1, n: int = 20) -> DataFrame:
@@ -345,40 +409,41 @@ def _detail_ids(lake: Lake) -> DataFrame:
     return ids.unionByName(unknown)
 
 
-def building_detail(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
-    """Nested detail of every known building, and of one unknown id."""
+def building_detail(spark: SparkSession, base_dir: str, n: int = 20, ids: DataFrame | None = None) -> DataFrame:
+    """Nested detail of the buildings in ``ids`` (``building_id``); by default of all known ones and an unknown id."""
     lake = _lake(spark, base_dir)
-    return reports.building_detail(lake.building_heat_summary, _detail_ids(lake), n)
+    return reports.building_detail(lake.building_heat_summary, ids or _detail_ids(lake), n)
 
 
-def building_detail_json(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
-    """The nested building detail as JSON records."""
-    rows = building_detail(spark, base_dir, n)
-    return reports.json_records(rows, ["building_id"], ["building_id", "recent_windows"])
+def building_detail_json(spark: SparkSession, base_dir: str, n: int = 20, ids: DataFrame | None = None) -> DataFrame:
+    """The nested building detail as JSON records, also written as JSON lines."""
+    rows = building_detail(spark, base_dir, n, ids)
+    records = reports.json_records(rows, ["building_id"], ["building_id", "recent_windows"])
+    return save_records(records, "building-detail-json")
 
 
-def window_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored summaries of the windows the stored alerts name."""
+def window_lookup(spark: SparkSession, base_dir: str, keys: DataFrame | None = None) -> DataFrame:
+    """Stored summaries of chosen windows (``building_id``, ``window_start``); by default those the stored alerts name."""
     lake = _lake(spark, base_dir)
     cols = ["building_id", "window_start", "id", "building_name", "window_end", "avg_temperature",
             "max_temperature", "created_at", "updated_at"]
-    keys = lake.building_heat_alert.select("building_id", "window_start")
+    keys = keys or lake.building_heat_alert.select("building_id", "window_start")
     return reports.lookup(lake.building_heat_summary, keys, ["building_id", "window_start"]).select(*cols)
 
 
-def alert_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored alerts of every stored summary window above the threshold."""
+def alert_lookup(spark: SparkSession, base_dir: str, keys: DataFrame | None = None) -> DataFrame:
+    """Stored alerts of chosen windows; by default of every stored summary window above the threshold."""
     lake = _lake(spark, base_dir)
     cols = ["building_id", "window_start", "id", "building_name", "window_end", "avg_temperature",
             "alert_level", "created_at"]
-    keys = summary.hot_windows(lake.building_heat_summary)
+    keys = keys or summary.hot_windows(lake.building_heat_summary)
     return reports.lookup(lake.building_heat_alert, keys, ["building_id", "window_start"]).select(*cols)
 
 
-def reading_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored points named by the stored enriched events, with their building."""
+def reading_lookup(spark: SparkSession, base_dir: str, ids: DataFrame | None = None) -> DataFrame:
+    """Stored points by ``id`` with their building; by default those the stored enriched events name."""
     lake = _lake(spark, base_dir)
-    ids = lake.sensor_enriched_events.select(F.col("sensor_point_id").alias("id"))
+    ids = ids or lake.sensor_enriched_events.select(F.col("sensor_point_id").alias("id"))
     return reports.reading_lookup(lake.sensor_points, lake.sensor_enriched_events, ids)
 
 
@@ -393,221 +458,6 @@ def building_readings(
     return reports.building_readings(_lake(spark, base_dir).sensor_enriched_events, building_id, start, end)
 
 
-# ---------------------------------------------------------------- reference SQL
-#
-# Plain SQL statements of what some of the jobs above return, over views named
-# like the stored tables.  They restate each result by a different route
-# (ordered window functions instead of chunked scans, full scans instead of
-# semi joins) and serve as test oracles.
-
-BUILDING_LIST_SQL = """
-SELECT building_id, building_name, function FROM buildings ORDER BY building_id
-"""
-
-BUILDING_STATUS_SQL = """
-SELECT row_number() OVER (ORDER BY window_start DESC, building_id) AS position,
-       building_id, building_name, window_start, window_end, avg_temperature, max_temperature
-FROM building_heat_summary
-ORDER BY window_start DESC, building_id
-LIMIT 50
-"""
-
-RECENT_ALERTS_SQL = """
-SELECT row_number() OVER (ORDER BY created_at DESC, id DESC) AS position,
-       building_id, building_name, window_start, window_end, avg_temperature, alert_level, created_at
-FROM building_heat_alert
-ORDER BY created_at DESC, id DESC
-LIMIT 50
-"""
-
-BUILDING_HISTORY_SQL = """
-SELECT row_number() OVER (ORDER BY window_start DESC) AS position,
-       window_start, window_end, avg_temperature, max_temperature
-FROM building_heat_summary WHERE building_id = 1
-ORDER BY window_start DESC LIMIT 20
-"""
-
-BUILDING_HISTORY_ALL_SQL = """
-SELECT building_id, position, window_start, window_end, avg_temperature, max_temperature FROM (
-  SELECT *, row_number() OVER (PARTITION BY building_id ORDER BY window_start DESC) AS position
-  FROM building_heat_summary) WHERE position <= 20
-"""
-
-LATEST_WINDOWS_SQL = """
-SELECT s.building_id, s.window_start, s.avg_temperature
-FROM building_heat_summary s
-JOIN (SELECT building_id, max(window_start) AS ws FROM building_heat_summary GROUP BY building_id) m
-  ON s.building_id = m.building_id AND s.window_start = m.ws
-"""
-
-STORED_HOT_WINDOWS_SQL = """
-SELECT building_id, building_name, window_start, window_end, avg_temperature, 'HIGH_HEAT' AS alert_level
-FROM building_heat_summary WHERE avg_temperature > 35 OR isnan(avg_temperature)
-"""
-
-ARCHIVE_WINDOW_SUMMARY_SQL = """
-WITH e AS (
-  SELECT building_id, temperature, created_at,
-         to_timestamp(floor(epoch_us(recorded_at) / 600000000) * 600) AS window_start
-  FROM sensor_enriched_events)
-SELECT e.building_id, b.building_name, e.window_start, e.window_start + INTERVAL 10 MINUTE AS window_end,
-       avg(temperature) AS avg_temperature, max(temperature) AS max_temperature,
-       min(e.created_at) AS created_at, max(e.created_at) AS updated_at
-FROM e JOIN buildings b ON b.building_id = e.building_id
-GROUP BY e.building_id, b.building_name, e.window_start
-"""
-
-ARCHIVE_HEAT_ALERTS_SQL = """
-WITH e AS (
-  SELECT e.sensor_point_id AS pid, e.building_id, e.temperature, e.created_at,
-         to_timestamp(floor(epoch_us(e.recorded_at) / 600000000) * 600) AS ws
-  FROM sensor_enriched_events e WHERE e.building_id IN (SELECT building_id FROM buildings)),
-l AS (
-  SELECT *, max(ws) OVER (PARTITION BY building_id ORDER BY pid ROWS UNBOUNDED PRECEDING) AS latest FROM e),
-r AS (
-  SELECT *,
-    sum(CASE WHEN ws = latest THEN temperature END) OVER w
-      / count(CASE WHEN ws = latest THEN 1 END) OVER w AS a
-  FROM l WINDOW w AS (PARTITION BY building_id, latest ORDER BY pid ROWS UNBOUNDED PRECEDING)),
-f AS (SELECT * FROM r WHERE a > 35 OR isnan(a))
-SELECT f.building_id, b.building_name, f.latest AS window_start, f.latest + INTERVAL 10 MINUTE AS window_end,
-       arg_max(f.a, f.pid) AS avg_temperature, 'HIGH_HEAT' AS alert_level,
-       arg_max(f.created_at, f.pid) AS created_at, max(f.pid) AS last_point_id
-FROM f JOIN buildings b ON b.building_id = f.building_id
-GROUP BY f.building_id, b.building_name, f.latest
-"""
-
-WINDOW_LOOKUP_SQL = """
-SELECT building_id, window_start, id, building_name, window_end, avg_temperature, max_temperature,
-       created_at, updated_at
-FROM building_heat_summary s
-WHERE EXISTS (SELECT 1 FROM building_heat_alert a
-              WHERE a.building_id = s.building_id AND a.window_start = s.window_start)
-"""
-
-ALERT_LOOKUP_SQL = """
-SELECT building_id, window_start, id, building_name, window_end, avg_temperature, alert_level, created_at
-FROM building_heat_alert a
-WHERE EXISTS (SELECT 1 FROM building_heat_summary s
-              WHERE s.building_id = a.building_id AND s.window_start = a.window_start
-                AND (s.avg_temperature > 35 OR isnan(s.avg_temperature)))
-"""
-
-READING_LOOKUP_SQL = """
-SELECT p.id, p.sensor_id, p.temperature, p.humidity, p.recorded_at, p.geom, p.created_at, e.building_id
-FROM sensor_points p JOIN sensor_enriched_events e ON e.sensor_point_id = p.id
-"""
-
-BUILDING_READINGS_SQL = """
-SELECT sensor_point_id, sensor_id, temperature, humidity, recorded_at
-FROM sensor_enriched_events
-WHERE building_id = 1 AND recorded_at >= TIMESTAMPTZ '2026-02-23 00:00:00+00'
-  AND recorded_at < TIMESTAMPTZ '2026-03-02 00:00:00+00'
-"""
-
-UNENRICHED_POINTS_SQL = """
-SELECT id, sensor_id, temperature, humidity, recorded_at, geom, created_at FROM sensor_points p
-WHERE NOT EXISTS (SELECT 1 FROM sensor_enriched_events e WHERE e.sensor_point_id = p.id)
-"""
-
-CASCADE_PURGE_SQL = """
-SELECT 'sensor_enriched_events' AS table_name, id,
-       CASE WHEN building_id NOT IN (SELECT building_id FROM buildings) THEN 'building'
-            WHEN sensor_point_id NOT IN (SELECT id FROM sensor_points) THEN 'point' END AS orphan
-FROM sensor_enriched_events
-UNION ALL
-SELECT 'building_heat_summary', id,
-       CASE WHEN building_id NOT IN (SELECT building_id FROM buildings) THEN 'building' END
-FROM building_heat_summary
-UNION ALL
-SELECT 'building_heat_alert', id,
-       CASE WHEN building_id NOT IN (SELECT building_id FROM buildings) THEN 'building' END
-FROM building_heat_alert
-"""
-
-NAME_REFRESH_SQL = """
-SELECT 'building_heat_summary' AS table_name, s.id, s.building_id, s.building_name AS stored_name,
-       b.building_name AS current_name
-FROM building_heat_summary s JOIN buildings b ON b.building_id = s.building_id
-WHERE s.building_name <> b.building_name
-UNION ALL
-SELECT 'building_heat_alert', a.id, a.building_id, a.building_name, b.building_name
-FROM building_heat_alert a JOIN buildings b ON b.building_id = a.building_id
-WHERE a.building_name <> b.building_name
-"""
-
-BUILDING_DUPLICATES_SQL = """
-SELECT building_id, duplicate_of FROM (
-  SELECT building_id,
-         min(building_id) OVER (PARTITION BY building_name, function, geom) AS duplicate_of
-  FROM buildings) WHERE building_id <> duplicate_of
-"""
-
-MESSAGE_REDELIVERIES_SQL = """
-SELECT msg_id, count(*) AS copies FROM sensor_messages GROUP BY msg_id HAVING count(*) > 1
-"""
-
-PARTITION_PROGRESS_SQL = """
-SELECT kafka_partition, count(DISTINCT kafka_offset) AS messages, min(kafka_offset) AS first_offset,
-       max(kafka_offset) AS last_offset,
-       max(kafka_offset) - min(kafka_offset) + 1 - count(DISTINCT kafka_offset) AS missing,
-       max(kafka_offset) + 1 AS resume_offset, max(created_at) AS last_created_at
-FROM sensor_messages GROUP BY kafka_partition
-"""
-
-RESENT_PAYLOADS_SQL = """
-WITH d AS (SELECT DISTINCT msg_id, msg_value FROM sensor_messages
-           WHERE msg_value IS NOT NULL AND octet_length(msg_value) > 0),
-g AS (SELECT msg_value, min(msg_id) AS first_id, count(*) AS copies FROM d GROUP BY msg_value HAVING count(*) > 1)
-SELECT d.msg_id AS id, g.first_id, g.copies FROM d JOIN g ON d.msg_value = g.msg_value
-"""
-
-SUMMARY_DRIFT_SQL = """
-WITH c AS (""" + ARCHIVE_WINDOW_SUMMARY_SQL + """),
-j AS (
-  SELECT coalesce(s.building_id, c.building_id) AS building_id,
-         coalesce(s.window_start, c.window_start) AS window_start,
-         s.id IS NOT NULL AS has_s, c.building_id IS NOT NULL AS has_c,
-         s.avg_temperature AS stored_avg, s.max_temperature AS stored_max,
-         c.avg_temperature AS computed_avg, c.max_temperature AS computed_max
-  FROM building_heat_summary s FULL OUTER JOIN c
-    ON s.building_id = c.building_id AND s.window_start = c.window_start),
-k AS (
-  SELECT *,
-    CASE WHEN NOT has_c THEN 'stored_only' WHEN NOT has_s THEN 'computed_only'
-         WHEN (stored_avg IS NULL) <> (computed_avg IS NULL) OR (stored_max IS NULL) <> (computed_max IS NULL)
-           THEN 'different'
-         WHEN (isnan(stored_avg) <> isnan(computed_avg))
-           OR (NOT isnan(stored_avg) AND abs(stored_avg - computed_avg) > 1e-9 * greatest(abs(stored_avg), abs(computed_avg)))
-           OR (isnan(stored_max) <> isnan(computed_max))
-           OR (NOT isnan(stored_max) AND abs(stored_max - computed_max) > 1e-9 * greatest(abs(stored_max), abs(computed_max)))
-           THEN 'different' END AS status
-  FROM j)
-SELECT building_id, window_start, status, stored_avg, stored_max, computed_avg, computed_max
-FROM k WHERE status IS NOT NULL
-"""
-
-ALERT_DRIFT_SQL = """
-WITH c AS (""" + ARCHIVE_HEAT_ALERTS_SQL + """),
-j AS (
-  SELECT coalesce(s.building_id, c.building_id) AS building_id,
-         coalesce(s.window_start, c.window_start) AS window_start,
-         s.id IS NOT NULL AS has_s, c.building_id IS NOT NULL AS has_c,
-         s.avg_temperature AS stored_avg, c.avg_temperature AS computed_avg
-  FROM building_heat_alert s FULL OUTER JOIN c
-    ON s.building_id = c.building_id AND s.window_start = c.window_start),
-k AS (
-  SELECT *,
-    CASE WHEN NOT has_c THEN 'stored_only' WHEN NOT has_s THEN 'computed_only'
-         WHEN isnan(stored_avg) AND isnan(computed_avg) THEN NULL
-         WHEN isnan(stored_avg) <> isnan(computed_avg) THEN 'different'
-         WHEN abs(stored_avg - computed_avg) > 1e-9 * greatest(abs(stored_avg), abs(computed_avg)) THEN 'different'
-    END AS status
-  FROM j)
-SELECT building_id, window_start, status, stored_avg, computed_avg FROM k WHERE status IS NOT NULL
-"""
-
-
 # ---------------------------------------------------------------- catch-up run
 
 
@@ -659,7 +509,5 @@ def run_heat_monitor_batch(
 
 def heat_monitor_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """The alert table after a catch-up run, written under the shared checkpoint folder."""
-    from ..session import fresh_location
-
     paths = run_heat_monitor_batch(spark, base_dir, fresh_location(spark, "heat-monitor-batch"))
     return spark.read.parquet(paths["alerts"])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -38,8 +37,9 @@ def build_session(master: str | None = None, app_name: str = "heatwatch", conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session has
-    none (a local run or a test) is a fresh local folder created and set.
+    It is the cluster's ``spark.checkpoint.dir``.  A local run or a test that
+    has none gets a fresh local folder; on a cluster that is an error, since
+    executors do not see each other's folders.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -47,6 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(current)
         return current.rstrip("/")
+    if not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="heatwatch-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
@@ -89,10 +91,3 @@ def materialize(df: DataFrame) -> DataFrame:
 def utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC; event-time windows are defined in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
-def env_flag(name: str, default: bool = False) -> bool:
-    value = os.environ.get(name)
-    if value is None:
-        return default
-    return value.lower() in ("1", "true", "yes")

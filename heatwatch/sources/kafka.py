@@ -38,13 +38,14 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets:
 
 def stream_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
                  max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Follow a topic as a stream; a new query starts at the latest offset."""
+    """Follow a topic as a stream; a new query starts at the latest offset.
+
+    Offsets that the topic no longer holds stop the query instead of being skipped."""
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .option("failOnDataLoss", "false")
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))

@@ -3,6 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ..session import fresh_location
+
+#: Files per event date at most; a date's rows are dealt over as many tasks.
+DATE_FILES = 8
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -28,3 +34,25 @@ class Lake:
 
     def path(self, name: str) -> str:
         return table_path(self.base_dir, name)
+
+
+def save(table: DataFrame, name: str, by_date: bool = False) -> DataFrame:
+    """Write a table to a fresh location in the shared folder, and return what was written.
+
+    With ``by_date`` it is partitioned by the date of ``recorded_at``.
+    """
+    spark, out = table.sparkSession, table
+    path = fresh_location(spark, name)
+    if by_date:
+        out = table.withColumn("event_date", F.to_date("recorded_at"))
+        out = out.repartition("event_date", F.pmod(F.xxhash64("id"), F.lit(DATE_FILES)))
+    writer = out.write.partitionBy("event_date") if by_date else out.write
+    writer.parquet(path)
+    return spark.read.schema(out.schema).parquet(path).select(*table.columns)
+
+
+def save_records(records: DataFrame, name: str) -> DataFrame:
+    """Write the ``record`` column as JSON lines, and return the records."""
+    stored = save(records, name)
+    stored.select("record").write.text(fresh_location(records.sparkSession, f"{name}-lines"))
+    return stored

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from heatwatch.functions.payload import clean_text, validate
 from heatwatch.operators import alerts, ingest, spatial, summary
 from heatwatch.schemas import BUILDINGS, MESSAGES
 
@@ -164,3 +165,53 @@ def test_file_readings_numbered_in_file_and_line_order(spark):
     ordered = sorted((f, line) for f, line, *_ in rows)
     want = {f"{f}:{line}": 1000 + i for i, (f, line) in enumerate(ordered)}
     assert got == want
+
+
+def test_text_after_the_document_and_numbers_json_lacks(spark):
+    # Made-up payloads; Python's own parser says which are JSON.
+    whole = '{"sensor_id":"a","timestamp":"2026-03-02T00:00:00Z","latitude":1,"longitude":2,"temperature":%s,"humidity":null}'
+    texts = [whole % "3" + end for end in ("", " ", "] junk", "]", '] {"a":1}', "} x")]
+    texts += [whole % value for value in ("+Infinity", "Infinity", "-Infinity", "NaN", "INF", "+INF", '"+Infinity"', "[1]", '"]"')]
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string")
+    found = {r.n: r.c.outcome != "non_json" for r in validate(rows, "text").collect()}
+
+    def is_json(text):
+        try:
+            json.loads(text)
+        except ValueError:
+            return False
+        return True
+
+    assert found == {n: is_json(text) for n, text in enumerate(texts)}
+
+
+def test_replacement_character_in_detail(spark):
+    rows = spark.createDataFrame([(b"\xef\xbf\xbd bad \xff text",)], "raw binary").select(clean_text(F.col("raw")).alias("text"))
+    assert validate(rows, "text").first().c.detail == "� bad  text"
+
+
+def test_very_wide_and_far_buildings_match(spark):
+    def square(x, size):
+        return [[(x, x), (x + size, x), (x + size, x + size), (x, x + size), (x, x)]]
+
+    shapes = [(i, square(-1e-3, 1e-3)) for i in range(20, 40)] + [(1, square(0.0, 1e8)), (2, square(0.0, 1e12)), (3, square(1e15, 4.0)), (4, square(-1e300, 1e300))]
+    buildings = spark.createDataFrame(shapes, "building_id long, geom array<array<struct<x:double,y:double>>>")
+    points = spark.createDataFrame([(1, (5.0, 5.0)), (2, (1e9, 1e9)), (3, (1e15 + 2, 1e15 + 2)), (4, (-1e200, -5.0)), (5, (-5e-4, -5e-4))], "id long, geom struct<x:double,y:double>")
+    found = {r.id: r.inside_ids for r in spatial.match_points(points, spatial.build_index(buildings)).collect()}
+    assert found == {1: [1, 2], 2: [2], 3: [3], 4: [4], 5: [4, *range(20, 40)]}
+
+
+def test_file_ids_of_many_wide_rows_are_consecutive(spark):
+    rows = spark.range(300_000).select(
+        F.concat(F.lit("f"), F.col("id") % 7).alias("file_name"), F.col("id").alias("line_no"), F.repeat(F.lit("s"), F.lit(300)).alias("sensor_id"),
+        F.lit(1.0).alias("temperature"), F.lit(None).cast("double").alias("humidity"), F.current_timestamp().alias("recorded_at"),
+        F.struct(F.lit(1.0).alias("x"), F.lit(1.0).alias("y")).alias("geom"),
+    )
+    numbered = ingest.number_file_readings(rows, 10)
+    assert numbered.agg(F.count("*"), F.min("id"), F.max("id"), F.count_distinct("id")).first()[:] == (300_000, 10, 300_009, 300_000)
+
+
+def test_equal_infinities_agree(spark):
+    inf = float("inf")
+    pairs = spark.createDataFrame([(inf, inf), (inf, -inf), (None, 1.0), (None, None), (float("nan"), float("nan")), (1.0, 1.0 + 1e-12)], "a double, b double")
+    assert [r[0] for r in pairs.select(summary.differs(F.col("a"), F.col("b"))).collect()] == [False, True, True, False, False, False]
