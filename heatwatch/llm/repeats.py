@@ -31,7 +31,7 @@ FILTER_BITS = 27
 #: Text that is hashed at once, in bytes; a longer text is hashed by itself.
 CHUNK_BYTES = 1 << 18
 #: Text that is indexed together, in bytes; pieces with one anchor are never parted.
-INDEX_BYTES = 1 << 18
+INDEX_BYTES = 1 << 16
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _END = 0xFF  # does not occur in UTF-8
