@@ -91,23 +91,36 @@ def cut_pieces(batches: Iterator[pd.DataFrame], least: int) -> Iterator[tuple[pd
         yield pieces[windows > 0], joined
 
 
-def suffix_order(text: np.ndarray, width: int) -> np.ndarray:
-    """Positions of a text in the order of the ``width`` bytes that start there."""
-    padded = np.concatenate([text, np.full(8, _END, np.uint8)]).astype(np.uint64)
-    key = np.zeros(len(text), np.uint64)
+def leading_bytes(text: np.ndarray) -> np.ndarray:
+    """The eight bytes that start at each position, as one number; the last seven positions are left out."""
+    words = np.zeros(len(text) - 7, np.uint64)
     for i in range(8):
-        key = key << np.uint64(8) | padded[i : i + len(text)]
-    known = 8
+        words = words << np.uint64(8) | text[i : i + len(words)].astype(np.uint64)
+    return words
+
+
+def suffix_order(text: np.ndarray, width: int) -> np.ndarray:
+    """Positions of a text in the order of the ``width`` bytes that start there.
+
+    Positions are sorted by eight bytes first, and then only those that are
+    still equal, by twice as many bytes each time.
+    """
+    key = leading_bytes(np.concatenate([text, np.full(7, _END, np.uint8)]))
+    order = np.argsort(key)
+    key, places, positions, known = key[order], np.arange(len(text)), order, 8
+    rank = np.empty(len(text) + 1, np.int64)
+    rank[-1] = -1
     while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        new = np.concatenate([[0], (ordered[1:] != ordered[:-1]).astype(np.int64)])
-        if known >= width or new.sum() == len(text) - 1:
+        first = np.r_[True, key[1:] != key[:-1]]
+        rank[positions] = places[np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))]
+        open_ = ~(first & np.r_[first[1:], True])
+        places, positions = places[open_], positions[open_]
+        if known >= width or not len(places):
             return order
-        rank = np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(new)
-        key = rank * (len(text) + 1)
-        key[:-known] += rank[known:] + 1
+        key = rank[positions] * (len(text) + 1) + rank[np.minimum(positions + known, len(text))] + 1
+        again = np.argsort(key)
+        key, positions = key[again], positions[again]
+        order[places] = positions
         known *= 2
 
 
@@ -127,13 +140,16 @@ def earlier_matches(pieces: list[bytes], owners: np.ndarray, least: int) -> list
     previous[order] = np.r_[len(text), order[:-1]]
 
     padded = np.concatenate([text, np.arange(2 * width) % 2 + 0xFD]).astype(np.uint8)
+    words = leading_bytes(padded)
     at = np.flatnonzero(sampled)
     lengths, open_ = np.zeros(len(at), np.int64), np.arange(len(at))
-    for i in range(width):
-        open_ = open_[padded[at[open_] + i] == padded[previous[at[open_]] + i]]
+    for i in range(0, width, 8):
+        differ = words[at[open_] + i] ^ words[previous[at[open_]] + i]
+        for equal in range(1, 9):
+            lengths[open_] += differ < np.uint64(1 << 64 - 8 * equal)
+        open_ = open_[differ == 0]
         if not len(open_):
             break
-        lengths[open_] += 1
     last = np.cumsum(sampled) - 1
     matching = lengths[last] - (np.arange(len(text)) - at[last])
 
