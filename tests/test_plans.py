@@ -10,15 +10,27 @@ JOBS = ["enriched_readings", "points_in_buildings", "window_summary", "heat_aler
         "archive_heat_alerts", "building_status", "enrichment_backfill"]
 
 
+def plans_of(monkeypatch, job, *args):
+    """Plans of all tables that a job writes, and of its result."""
+    plans = []
+
+    def note(table, name="", by_date=False):
+        plans.append(table._jdf.queryExecution().executedPlan().toString())
+        return table
+
+    monkeypatch.setattr(batch, "save", note)
+    note(job(*args))
+    return plans
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_plan_shape(spark, data_dir, name):
-    df = getattr(batch, name)(spark, f"{data_dir}/sf0.001")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    for banned in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
-        assert banned not in plan, banned
+def test_plan_shape(spark, data_dir, monkeypatch, name):
+    for plan in plans_of(monkeypatch, getattr(batch, name), spark, f"{data_dir}/sf0.001"):
+        for banned in ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython"):
+            assert banned not in plan, banned
 
 
-def test_message_scan_reads_only_needed_columns(spark, data_dir):
-    plan = batch.enriched_readings(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
-    scan = [line for line in plan.split("\n") if "FileScan parquet" in line and "msg_value" in line]
+def test_message_scan_reads_only_needed_columns(spark, data_dir, monkeypatch):
+    plans = plans_of(monkeypatch, batch.enriched_readings, spark, f"{data_dir}/sf0.001")
+    scan = [line for line in plans[0].split("\n") if "FileScan parquet" in line and "msg_value" in line]
     assert scan and "msg_key" not in scan[0] and "kafka_offset" not in scan[0]
