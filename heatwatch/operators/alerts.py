@@ -31,6 +31,10 @@ rule is instead computed as a two-level prefix scan:
    aggregate) is the alert.
 
 Every step is a DataFrame window or aggregate that Catalyst plans itself.
+
+The rule can go on from where an earlier run ended.  All it needs is ``alert_state``: each
+building's newest window with the sum and count of its readings.  The state takes part in both
+running totals as a chunk before all others.
 """
 
 from __future__ import annotations
@@ -44,6 +48,10 @@ from ..schemas import ALERT_COLUMNS, ALERT_LEVEL, DEFAULT_THRESHOLD, WINDOW_MINU
 from .summary import differs, hot
 
 DEFAULT_CHUNK_IDS = 1 << 24
+STATE_SCHEMA = "building_id long, latest timestamp, total double, n long"
+
+# Number of the chunk that stands for the state of earlier runs; chunks of ids lie above it.
+_EARLIER = -(1 << 62)
 
 _PRECEDING = (Window.unboundedPreceding, -1)
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
@@ -66,12 +74,21 @@ def _chunked(enriched: DataFrame, chunk_ids: int, minutes: int) -> DataFrame:
     return rows.withColumn("chunk", F.floor(F.col("pid") / F.lit(int(chunk_ids))).cast("long"))
 
 
-def with_latest(enriched: DataFrame, chunk_ids: int = DEFAULT_CHUNK_IDS, minutes: int = WINDOW_MINUTES) -> DataFrame:
+def with_latest(
+    enriched: DataFrame,
+    chunk_ids: int = DEFAULT_CHUNK_IDS,
+    minutes: int = WINDOW_MINUTES,
+    state: DataFrame | None = None,
+) -> DataFrame:
     """Readings with ``ws`` (own window), ``latest`` (newest window so far,
     this row included) and ``before`` (newest window among earlier rows,
     null for the first), in the chunked layout described above."""
     rows = _chunked(enriched, chunk_ids, minutes)
     per_chunk = rows.groupBy("building_id", "chunk").agg(F.max("ws").alias("_chunk_max"))
+    if state is not None:
+        per_chunk = per_chunk.unionByName(
+            state.select("building_id", F.lit(_EARLIER).alias("chunk"), F.col("latest").alias("_chunk_max"))
+        )
     carry = per_chunk.select(
         "building_id",
         "chunk",
@@ -96,15 +113,19 @@ def latched_alerts(
     threshold: float = DEFAULT_THRESHOLD,
     chunk_ids: int = DEFAULT_CHUNK_IDS,
     minutes: int = WINDOW_MINUTES,
+    state: DataFrame | None = None,
 ) -> DataFrame:
     """The alert table the rule leaves after all enriched readings.
 
+    With the ``state`` that earlier readings left, these are the alerts that the
+    new readings write or overwrite.
+
     Columns ``ALERT_COLUMNS`` plus ``last_point_id``, the reading that last
     wrote the alert.  Readings of buildings missing from the dimension are
     left out.
     """
     known = enriched.join(buildings.select("building_id"), "building_id", "left_semi")
-    rows = with_latest(known, chunk_ids, minutes)
+    rows = with_latest(known, chunk_ids, minutes, state)
     counted = rows.withColumn("_is_cur", F.col("ws") == F.col("latest")).withColumn(
         "_t", F.when(F.col("_is_cur"), F.col("temperature"))
     )
@@ -114,6 +135,13 @@ def latched_alerts(
     part = counted.groupBy("building_id", "latest", "chunk").agg(
         F.sum("_t").alias("_psum"), F.count("_t").alias("_pcnt")
     )
+    if state is not None:
+        part = part.unionByName(
+            state.select(
+                "building_id", "latest", F.lit(_EARLIER).alias("chunk"),
+                F.col("total").alias("_psum"), F.col("n").alias("_pcnt"),
+            )
+        )
     across = Window.partitionBy("building_id", "latest").orderBy("chunk").rowsBetween(*_PRECEDING)
     carried = part.select(
         "building_id",
@@ -150,6 +178,23 @@ def latched_alerts(
     )
 
 
+def alert_state(enriched: DataFrame, state: DataFrame | None = None, minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """What the rule has to know of all readings so far: one row per building.
+
+    Readings of a building's newest window always arrive while it is the newest, so their
+    plain sum and count are the running ones.
+    """
+    windows = enriched.groupBy("building_id", window_start(F.col("recorded_at"), minutes).alias("latest")).agg(
+        F.sum("temperature").alias("total"), F.count("temperature").alias("n")
+    )
+    if state is not None:
+        windows = windows.unionByName(state).groupBy("building_id", "latest").agg(
+            F.sum("total").alias("total"), F.sum("n").alias("n")
+        )
+    newest = windows.groupBy("building_id").agg(F.max(F.struct("latest", "total", "n")).alias("_newest"))
+    return newest.select("building_id", "_newest.*")
+
+
 def late_readings(enriched: DataFrame, chunk_ids: int = DEFAULT_CHUNK_IDS, minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Readings whose building already saw a newer window among earlier readings."""
     rows = with_latest(enriched, chunk_ids, minutes)

@@ -471,38 +471,33 @@ def run_heat_monitor_batch(
     * enriched: stored matches plus matches of the new readings;
     * summary: stored rows, with the windows the new readings touch
       recomputed from all stored and new readings;
-    * alerts: the latched rule replayed over stored and new enriched readings
-      in id order (new ids lie above stored ones, so the replay continues each
-      building's state); alerts last written by a new reading are merged into
-      the stored table.
+    * alerts: the latched rule over the new enriched readings in id order,
+      continued from the state that the stored ones left (new ids lie above
+      stored ones); the alerts they write are merged into the stored table.
     Rejected messages go to a quarantine table.  Every table is written to
     its own folder under ``out_dir``; the stored inputs are only read.
     """
     lake = _lake(spark, base_dir)
     index = _index(lake)
-    checks = materialize(spatial.match_points(ingest.message_checks(lake.sensor_messages), index))
-    stored_ids = lake.sensor_points.select("id")
-    new = checks.filter(F.col("outcome") == "accepted").join(stored_ids, "id", "left_anti")
-    new_points = new.select(*READING_COLUMNS)
-    new_enriched = spatial.enriched_of(new)
+    log = save(ingest.message_log(lake.sensor_messages), "message-log")
+    accepted = log.filter(F.col("outcome") == ingest.ACCEPTED).select(*READING_COLUMNS)
+    new_points = accepted.join(lake.sensor_points.select("id"), "id", "left_anti")
     paths = {name: f"{out_dir}/{name}" for name in ("points", "enriched", "summary", "alerts", "quarantine")}
 
     points = maintenance.append_points(lake.sensor_points, new_points)
     points.withColumn("event_date", F.to_date("recorded_at")).write.partitionBy("event_date").parquet(paths["points"])
-    ingest.rejected_messages(lake.sensor_messages).write.parquet(paths["quarantine"])
+    log.filter(F.col("outcome") != ingest.ACCEPTED).select(*ingest.QUARANTINE_COLUMNS).write.parquet(paths["quarantine"])
 
     stored_enriched = lake.sensor_enriched_events.select(*spatial._ENRICHED)
-    fresh_enriched = new_enriched.join(stored_enriched.select("sensor_point_id"), "sensor_point_id", "left_anti")
+    new_enriched = spatial.enrich(new_points, index)
+    fresh_enriched = materialize(new_enriched.join(stored_enriched.select("sensor_point_id"), "sensor_point_id", "left_anti"))
     stored_enriched.unionByName(fresh_enriched).write.parquet(paths["enriched"])
-    enriched = spark.read.parquet(paths["enriched"])
 
     summary.refresh(lake.building_heat_summary, lake.sensor_enriched_events, fresh_enriched, lake.buildings).write.parquet(
         paths["summary"]
     )
 
-    replay = alerts.latched_alerts(enriched, lake.buildings, threshold)
-    written_now = fresh_enriched.select(F.col("sensor_point_id").alias("last_point_id"))
-    fired = replay.join(written_now, "last_point_id", "left_semi")
+    fired = alerts.latched_alerts(fresh_enriched, lake.buildings, threshold, state=alerts.alert_state(stored_enriched))
     alerts.merge(lake.building_heat_alert, fired).write.parquet(paths["alerts"])
     return paths
 
