@@ -220,3 +220,17 @@ def test_refresh_recomputes_touched_windows(spark, folder, enriched):
             "created_at": want[key]["created_at"] if key in want else min(created),
         }
     same(batch.summary_refresh(spark, folder), want.values())
+
+
+def test_catch_up_run_continues_the_alert_rule(spark, folder, tmp_path):
+    paths = batch.run_heat_monitor_batch(spark, folder, str(tmp_path / "run"))
+    rows = spark.read.parquet(paths["enriched"]).select("sensor_point_id", "building_id", "temperature", "recorded_at", "created_at")
+    readings = [tuple(v.replace(tzinfo=UTC) if isinstance(v, dt.datetime) else v for v in row) for row in rows.collect()]
+    old = {r["sensor_point_id"] for r in table(folder, "sensor_enriched_events")}
+    known = {b["building_id"] for b in table(folder, "buildings")}
+    want = {(a["building_id"], a["window_start"]): a["avg_temperature"] for a in table(folder, "building_heat_alert")}
+    fired = brute.latched([r for r in readings if r[1] in known])
+    new = {key: average for key, (average, _, pid) in fired.items() if pid not in old}
+    assert new
+    same(spark.read.parquet(paths["alerts"]), [(*key, a) for key, a in (want | new).items()], ["building_id", "window_start", "avg_temperature"])
+    assert spark.read.parquet(paths["quarantine"]).count() > 0
