@@ -2,7 +2,9 @@
 
 Four kinds follow fixed patterns: e-mail addresses, IP addresses, payment
 cards and phone numbers.  Keys, passwords and account numbers have no fixed form.  For them, every
-unbroken run of letters and digits is a candidate, and three labelers vote on it: its
+unbroken run of ten or more characters with letters and digits is a candidate.  So are signed web tokens,
+account numbers in groups of four, and whatever holds a digit and follows a name such as "password" or
+"account number".  Passwords of letters only cannot be told from words.  Three labelers vote on a candidate: its
 format (patterns), the lists of known beginnings and harmless terms
 (gazetteers), and the words before it (context).  Expectation-maximisation
 over the votes of the whole corpus estimates how far each labeler can be trusted.  The
@@ -36,17 +38,33 @@ _PATTERNS = {
 # A text without this can hold no span of the kind.
 _HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9]", "phone": r"\+[0-9]"}
 
+# A name such as "api_key" or "account number", and what may stand between it and its value.
+_SECRET_NAME = (
+    r"(?i:(?<![A-Za-z0-9])"
+    r"(?:password|passwd|pwd|token|secret|api[_ -]?key|access[_ -]?key|credentials?|passport|iban|account|ssn)"
+    r"(?:[_ -](?:number|no|nr|id|key))?\W{0,4}(?:is\W{0,2})?)"
+)
+_JWT = r"eyJ[A-Za-z0-9_-]++(?:\.[A-Za-z0-9_-]++){2}"
+_GROUPED_IBAN = r"[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+# A full stop or @ parts a run from the next one only at the end of a sentence; else both belong to a name or address.
+_RUN_ENDS = r"(?![@.][A-Za-z0-9])"
 _SECRET = (
-    r"(?<![A-Za-z0-9_@.-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{10,}+(?![@.])"
+    r"(?<![A-Za-z0-9_-])(?<![A-Za-z0-9][@.])(?:"
+    + _JWT + "|" + _GROUPED_IBAN
+    # After such a name: numbers in groups, and any run with a digit, also in Base64, but for numbers as short as a year.
+    + r"|(?=[A-Za-z_+/=-]*+[0-9])(?<=" + _SECRET_NAME + r")"
+    + r"(?:[0-9]{3,}+(?: [0-9]{2,}+)++(?![A-Za-z0-9_-])|(?![0-9]{1,4}+(?![A-Za-z0-9_+/=-]))[A-Za-z0-9][A-Za-z0-9_+/=-]*+)"
+    + _RUN_ENDS
+    # Anywhere: longer runs with letters and digits.
+    + r"|(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{10,}+" + _RUN_ENDS + ")"
+)
+_FORMATS = (
+    r"^(?:AKIA[0-9A-Z]{16}|[0-9a-f]{16,}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}|[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}|"
+    + _JWT + "|" + _GROUPED_IBAN + ")$"
 )
-_FORMATS = r"^(?:AKIA[0-9A-Z]{16}|[0-9a-f]{16,}|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30})$"
 _WORDLIKE = r"^[A-Za-z]+[0-9]{0,4}(?:[-_][A-Za-z]+[0-9]{0,4})*$"
 _KEY_STARTS = ["AKIA", "ASIA", "ghp_", "gho_", "glpat-", "sk-", "pk-", "sk_", "pk_", "xoxb-", "xoxp-", "eyJ"]
 _HARMLESS_TERMS = ["http", "www", "utf", "iso-", "rfc", "version", "chapter", "figure", "isbn"]
-_SECRET_CONTEXT = (
-    r"(?i)\b(?:password|passwd|pwd|token|secret|api[_ -]?key|access[_ -]?key|credentials?|passport|iban|account|ssn)"
-    r"\W{0,4}(?:is\W{0,2})?$"
-)
 _HARMLESS_CONTEXT = r"(?i)\b(?:isbn|doi|version|commit|figure|table|chapter|page|part)\W{0,4}$"
 #: Characters before a candidate that its context labeler reads.
 CONTEXT_CHARS = 32
@@ -102,7 +120,7 @@ def _features(candidate: Column) -> dict[str, Column]:
     return {
         "format": vote(value.rlike(_FORMATS), value.rlike(_WORDLIKE)),
         "gazetteer": vote(starts(_KEY_STARTS), harmless),
-        "context": vote(before.rlike(_SECRET_CONTEXT), before.rlike(_HARMLESS_CONTEXT)),
+        "context": vote(before.rlike(_SECRET_NAME + "$"), before.rlike(_HARMLESS_CONTEXT)),
         "long": (F.length(value) >= 16).cast("int"),
         "digits": (F.length(F.regexp_replace(value, "[^0-9]", "")) * 4 >= F.length(value)).cast("int"),
     }
