@@ -65,6 +65,17 @@ def curve_keys(vectors: np.ndarray, centre: np.ndarray, spread: float, seed: int
     return np.column_stack(keys)
 
 
+def cell_places(ids: np.ndarray) -> np.ndarray:
+    """A fraction per id and curve that orders vectors with one key.
+
+    Every curve has an order of its own, so a query meets other parts of a crowded cell on each.
+    """
+    mixed = ids.astype(np.int64).view(np.uint64)[:, None] + np.arange(1, CURVES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
+    return (mixed >> np.uint64(52)) / 4096
+
+
 def _usable(vector: Column) -> Column:
     """Whether a vector has a direction and only finite components."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
@@ -125,9 +136,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, id_col: str = "vec
 
     @F.pandas_udf("array<double>")
     def keys(column: pd.Series, heads: pd.Series) -> pd.Series:
-        # A fraction by id parts vectors that share a key, so that ranges stay even.
-        parts = (heads.to_numpy(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(52)) / 4096
-        return pd.Series(list(curve_keys(np.stack(column).astype(float), centre, scale) + parts[:, None]))
+        # Fractions part vectors that share a key, so that ranges stay even.
+        return pd.Series(list(curve_keys(np.stack(column).astype(float), centre, scale) + cell_places(heads.to_numpy(np.int64))))
 
     placed = materialize(groups.select("head", "vector", "asks", keys("vector", "head").alias("keys")))
     total = placed.count()
