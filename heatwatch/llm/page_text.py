@@ -2,8 +2,8 @@
 
 A page is cut into blocks at its block-level tags.  The first pass decides
 blocks by the part of the page they stand in, by the share of their text that
-is links, and by their length and density of stop words.  Short blocks, and
-others that these rules leave open, then take the label of the nearest decided blocks.
+is links, and by their length, which works for text in any language.  Short blocks
+are left open, and then take the label of the nearest decided blocks.
 """
 
 from __future__ import annotations
@@ -17,24 +17,10 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A block is decided by its stop words from this length on; shorter ones stay open.
+#: A block with few links is text from this length on; shorter ones stay open.
 SHORT_CHARS = 70
-#: Least share of stop words in running text, and most share of text in links.
-STOP_DENSITY, LINK_DENSITY = 0.2, 0.4
-
-# The most frequent function words of English, German, French and Spanish.
-STOP_WORDS = frozenset(
-    """
-    a an and are as at be been but by for from had has have he her his i if in is it its not of on or she that the
-    their they this to was we were which will with you
-    als am an auch auf aus bei das dass dem den der des die ein eine einer er es für hat ich im in ist mit nicht noch
-    oder sich sie sind so über um und von war werden wie wir zu zum zur
-    au aux avec ce ces dans de des du elle en est et il ils je la le les leur mais ne nous on ou par pas plus pour qu
-    que qui sa se ses son sont sur un une
-    al como con cuando de del el ella en entre era es esta este fue ha la las lo los más me muy no o para pero por que
-    se si sin su sus también un una y ya
-    """.split()
-)
+#: Most share of text in links.
+LINK_DENSITY = 0.4
 
 _BLOCK_TAGS = frozenset(
     """
@@ -141,17 +127,16 @@ def _decide(block: Block) -> bool | None:
     """First pass: whether a block is main text, or None if the rules leave it open."""
     if block.link_chars > LINK_DENSITY * len(block.text):
         return False
-    if len(block.text) < SHORT_CHARS:
-        return None
-    words = re.findall(r"\w+", block.text.lower())
-    return True if sum(word in STOP_WORDS for word in words) >= STOP_DENSITY * len(words) else None
+    return True if len(block.text) >= SHORT_CHARS else None
 
 
 def _inherit(labels: list[bool | None]) -> list[bool]:
     """Second pass: open blocks take the label of the nearest decided block, and either good one wins a tie.
 
-    A page without any decided block keeps its open blocks.
+    A page without any block decided as text keeps its open blocks.
     """
+    if True not in labels:
+        return [label is None for label in labels]
     distance, nearest = [len(labels) + 1] * len(labels), list(labels)
     for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):
         last, away = None, 0
@@ -159,7 +144,7 @@ def _inherit(labels: list[bool | None]) -> list[bool]:
             last, away = (labels[i], 0) if labels[i] is not None else (last, away + 1)
             if last is not None and (away < distance[i] or away == distance[i] and last):
                 nearest[i], distance[i] = last, away
-    return [label is None or label for label in nearest]
+    return nearest
 
 
 def main_text(html: str | None) -> str:

@@ -26,6 +26,20 @@ def test_short_blocks_take_the_label_of_the_nearest_decided_block():
     assert main_text(page) == f"Heading\n{RUNNING}\nThe end."
 
 
+def test_text_in_any_language_stays_beside_a_link_paragraph():
+    more = '<p><a href="/more">More</a></p>'
+    polish = "Wieczorem dwoje podróżnych dotarło do domu nad rzeką, lecz nikt nie otworzył im drzwi, więc czekali do rana."
+    chinese = "傍晚时分，两位旅人来到河边的房子前，可是没有人给他们开门，他们只好在门外一直等到天亮。" * 2
+    for text in (polish, chinese):
+        assert main_text(f"<body><p>{text}</p>{more}</body>") == text
+        assert main_text(f"<body><p>{RUNNING}</p>{more}{more}<p>{text}</p>{more}</body>") == f"{RUNNING}\n{text}"
+
+
+def test_page_of_short_blocks_keeps_them():
+    page = '<body><p>They came at night.</p><p>Nobody was there.</p><p><a href="/more">Read more</a></p></body>'
+    assert main_text(page) == "They came at night.\nNobody was there."
+
+
 def test_odd_pages(spark):
     long = "<p>" + "the cat and the dog " * 50_000 + "</p>"
     rows = [(1, None), (2, ""), (3, "plain"), (4, "<p>a<p"), (5, "<nav>x</nav>"), (6, "&lt;b&gt; &#233;&nbsp;!"), (7, "<div>" * 3000 + RUNNING), (8, long), (9, "</p></div>ok</html>")]
