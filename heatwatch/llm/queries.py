@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from heatwatch.llm import (
     decontamination,
+    jaccard,
     mixing,
     neighbours,
     page_text,
     personal_data,
+    phrases,
     quality_rules,
     repeats,
     simhash,
@@ -98,3 +100,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest neighbours of every hundredth vector, searched among all."""
     return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 percent of their 5-word shingles."""
+    return jaccard.similar_documents(_table(spark, folder, "documents"), width=5, percent=80)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language among phrases that occur 100 times or more."""
+    return phrases.collocations(_table(spark, folder, "documents"), longest=5, least=100, covered=100, most=2000)
