@@ -100,6 +100,24 @@ def in_closed_box(box: Column, px: Column, py: Column) -> Column:
     return (px >= box["xmin"]) & (px <= box["xmax"]) & (py >= box["ymin"]) & (py <= box["ymax"])
 
 
+def outline_distance(edge_list: Column, px: Column, py: Column) -> Column:
+    """Shortest distance from a point to any edge of the polygon."""
+
+    def to_edge(e: Column) -> Column:
+        dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+        along = F.coalesce(F.try_divide((px - e["x1"]) * dx + (py - e["y1"]) * dy, dx * dx + dy * dy), F.lit(0.0))
+        share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), along))
+        return F.hypot(px - e["x1"] - share * dx, py - e["y1"] - share * dy)
+
+    return F.array_min(F.transform(edge_list, to_edge))
+
+
+def envelope(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
+    """The rectangle between two corners: one closed ring from the lower left corner, up first."""
+    corners = ((xmin, ymin), (xmin, ymax), (xmax, ymax), (xmax, ymin), (xmin, ymin))
+    return F.array(F.array(*[F.struct(x.alias("x"), y.alias("y")) for x, y in corners]))
+
+
 def is_finite(v: Column) -> Column:
     """Neither NaN nor infinite (Spark orders NaN above every number)."""
     return (v > F.lit(float("-inf"))) & (v < F.lit(float("inf")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..functions.geometry import valid_polygon
+from ..functions.geometry import envelope, is_finite, valid_polygon
 from ..schemas import READING_COLUMNS
 
 
@@ -26,6 +26,21 @@ def load_buildings(buildings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flagged.filter("_ok").drop("_ok"), flagged.filter(~F.col("_ok")).drop("_ok")
 
 
+def buildings_from_corners(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Buildings given by two corners (``xmin``, ``ymin``, ``xmax``, ``ymax``) as polygons, and the records that span no rectangle.
+
+    All four values must be finite, and the second corner lie above and to the right of the first.
+    """
+    corners = [F.col(side) for side in ("xmin", "ymin", "xmax", "ymax")]
+    xmin, ymin, xmax, ymax = corners
+    usable = (xmin < xmax) & (ymin < ymax)
+    for value in corners:
+        usable = usable & is_finite(value)
+    flagged = records.withColumn("_ok", F.coalesce(usable, F.lit(False)))
+    polygons = flagged.filter("_ok").select("building_id", "building_name", "function", envelope(*corners).alias("geom"))
+    return polygons, flagged.filter(~F.col("_ok")).drop("_ok")
+
+
 def building_duplicates(buildings: DataFrame) -> DataFrame:
     """Buildings equal in name, function and geometry to one with a lower id.
 

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import alerts, ingest, maintenance, reports, spatial, summary, topic
+from ..operators import alerts, episodes, ingest, maintenance, nearest, reports, spatial, summary, topic
 from ..schemas import DEFAULT_THRESHOLD, OUTCOMES, READING_COLUMNS
 from ..session import fresh_location, materialize
 from ..sources.tables import Lake, save, save_records
@@ -155,6 +155,13 @@ def load_buildings(spark: SparkSession, base_dir: str) -> DataFrame:
     return save(usable, "buildings")
 
 
+def load_corner_buildings(records: DataFrame) -> DataFrame:
+    """Buildings given by two corners as polygons, as written; records without a rectangle go to a quarantine table."""
+    usable, invalid = maintenance.buildings_from_corners(records)
+    save(invalid, "invalid-corner-buildings")
+    return save(usable, "buildings")
+
+
 def building_list(spark: SparkSession, base_dir: str) -> DataFrame:
     """All buildings by id, without geometry."""
     return reports.building_list(_lake(spark, base_dir).buildings)
@@ -238,6 +245,13 @@ def cascade_purge(spark: SparkSession, base_dir: str) -> DataFrame:
     return status
 
 
+def nearest_building(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest building of every stored point inside none, and its distance."""
+    lake = _lake(spark, base_dir)
+    usable, _ = maintenance.load_buildings(lake.buildings)
+    return nearest.nearest_building(lake.sensor_points, usable, spatial.build_index(usable))
+
+
 # ---------------------------------------------------------------- summaries
 
 
@@ -277,6 +291,22 @@ def hot_windows(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_T
     return summary.hot_windows(_summary(_lake(spark, base_dir)), threshold)
 
 
+def heat_episodes(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Consecutive hot windows of the topic's readings as episodes with start, end and peaks."""
+    return episodes.heat_episodes(_summary(_lake(spark, base_dir)), threshold)
+
+
+def single_sensor_heat(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Hot windows of the topic's readings that are not hot without one of their sensors."""
+    return episodes.single_sensor_heat(_enriched(_lake(spark, base_dir)), threshold)
+
+
+def building_daily_report(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Figures of each building and day over the topic's readings."""
+    lake = _lake(spark, base_dir)
+    return episodes.daily_report(_enriched(lake), lake.buildings, threshold)
+
+
 def stored_hot_windows(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Stored summary windows above the threshold."""
     return summary.hot_windows(_lake(spark, base_dir).building_heat_summary, threshold)
