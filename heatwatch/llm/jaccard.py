@@ -5,8 +5,8 @@ union. The search keeps every link between different sets:
 
 1. Equal sets form one class, which its smallest id stands for.
 2. Of linked sets, each must hold one of the other's rarest shingles, so only
-   documents that share one of these can link. They form groups, found by one link
-   from each document to the smallest id that has the shingle.
+   documents of similar size that share one of these can link. They form groups, found by one link
+   from each document to the smallest id of that size that has the shingle.
 3. The documents of a group are compared in tiles. A group with many shingles is
    cut into bands of similar size and these into blocks, and a tile holds two blocks
    whose sizes allow a link. In a tile, each set has a bitmap with one bit
@@ -31,17 +31,23 @@ from heatwatch.llm.wordhash import shingle_sets
 from heatwatch.session import materialize
 
 #: Shingles are ordered by how often their lowest bits, this many, occur in the corpus; rare ones come first.
-ORDER_BITS = 18
+ORDER_BITS = 20
 
 #: Shingles that the sets of one block of a tile hold, about. Larger groups are cut into blocks.
 BLOCK_SHINGLES = 1 << 22
 
+#: Shingles that a task hands on at a time, about.
+SENT_SHINGLES = 1 << 18
+
 #: Up to this many documents that may link are broadcast to the texts; more are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
 
-def _bit_counts(texts: DataFrame, width: int) -> np.ndarray:
-    """How often each value of the shingles' lowest bits occurs; at most 2**ORDER_BITS rows reach the driver."""
+def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
+    """How often each value of the shingles' lowest bits occurs, as four times the binary logarithm.
+
+    Eight values reach the driver in one row, 2**ORDER_BITS / 8 rows at most.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << ORDER_BITS, np.int64)
@@ -51,28 +57,50 @@ def _bit_counts(texts: DataFrame, width: int) -> np.ndarray:
         place = np.flatnonzero(total)
         yield pd.DataFrame({"place": place, "n": total[place]})
 
-    rows = texts.select("text").mapInPandas(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << ORDER_BITS, np.int64)
-    counts[rows["place"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return counts
+    counts = texts.select("text").mapInPandas(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n"))
+    level = F.floor(F.log2("n") * 4).cast("long")
+    rows = (
+        counts.select("place", level.alias("level"))
+        .groupBy(F.shiftright("place", 3).alias("at"))
+        .agg(F.bit_or(F.expr("shiftleft(level, 8 * (place & 7))")).alias("levels"))
+        .toPandas()
+    )
+    levels = np.zeros(1 << ORDER_BITS - 3, "<i8")
+    levels[rows["at"].to_numpy(np.int64)] = rows["levels"].to_numpy(np.int64)
+    return levels.view(np.uint8)
 
 
 def _described(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Each document's set as its size, a digest and the rarest shingles, of which any linked set holds one."""
-    counts = texts.sparkSession.sparkContext.broadcast(_bit_counts(texts, width))
+    frequency = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, width))
 
     @F.pandas_udf("n long, digest binary, rare array<long>")
     def describe(column: pd.Series) -> pd.DataFrame:
         rows = []
         for found in shingle_sets(column, width):
             rare = len(found) + len(found) * percent // -100 + 1 if len(found) else 0
-            order = np.lexsort((found, counts.value[found & ((1 << ORDER_BITS) - 1)]))[:rare]
+            order = np.lexsort((found, frequency.value[found & ((1 << ORDER_BITS) - 1)]))[:rare]
             rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), found[order]))
         return pd.DataFrame(rows, columns=["n", "digest", "rare"])
 
     return materialize(texts.select("id", describe("text").alias("of"))).select("id", "of.*")
 
 
+def _candidate_links(heads: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all documents of similar size that share one of their rarest shingles.
+
+    Sizes are put on a scale where linked ones differ by one at most, and into overlapping ranges of 4/3,
+    so that two such sizes share a range. Within a range, each document is linked to the smallest id.
+    """
+    rare = heads.select("head", "n", F.explode("rare").alias("shingle"))
+    shared = rare.groupBy("shingle").agg(F.min("head").alias("least"), F.max("head").alias("most")).where("least < most")
+    start = F.floor(F.log("n") * (3 / math.log(100.01 / percent)))
+    ranges = F.explode(F.sequence(start - 3, start)).alias("range")
+    placed = materialize(rare.join(shared.select("shingle"), "shingle")).select("head", "shingle", ranges)
+    least = placed.groupBy("shingle", "range").agg(F.min("head").alias("least"), F.max("head").alias("most")).where("least < most")
+    return placed.join(least, ["shingle", "range"]).where("head > least").select("head", "least").distinct()
+
+
 def tile_links(ids: list[int], sets: list[np.ndarray], blocks: list[str], percent: int) -> Iterator[tuple[int, int]]:
     """Links that connect the similar sets of one tile.
 
@@ -160,24 +188,30 @@ def similar_documents(
     marks = _described(texts, width, percent)
     filled = marks.where("n > 0 AND id IS NOT NULL")
     heads = materialize(filled.groupBy("digest").agg(F.min("id").alias("head"), F.first("n").alias("n"), F.first("rare").alias("rare")))
-    rare = heads.select("head", F.explode("rare").alias("shingle"))
-    shared = rare.groupBy("shingle").agg(F.min("head").alias("least"), F.max("head").alias("most")).where("least < most")
-    groups = connected_components(rare.join(shared, "shingle").where("head > least").select("head", "least"))
+    groups = connected_components(_candidate_links(heads, percent))
     groups = groups.union(groups.select("component", "component").distinct()).toDF("head", "group")
 
     members = materialize(_with_tiles(heads.select("head", "n").join(groups, "head"), percent))
     few = members.count() <= BROADCAST_ROWS
     chosen = texts.join(F.broadcast(members) if few else members, F.col("id") == F.col("head"))
 
-    @F.pandas_udf("array<long>")
-    def hashes(column: pd.Series) -> pd.Series:
-        return pd.Series(list(shingle_sets(column, width)))
+    def with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            first, held, size = 0, [], 0
+            for last, found in enumerate(shingle_sets(batch["text"], width), 1):
+                held.append(found)
+                size += len(found)
+                if size >= SENT_SHINGLES or last == len(batch):
+                    yield batch.iloc[first:last].drop(columns="text").assign(hashes=held)
+                    first, held, size = last, [], 0
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         found = tile_links(tile["head"].tolist(), tile["hashes"].tolist(), tile["block"].tolist(), percent)
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    sets = chosen.select("head", "group", "block", "tiles", hashes("text").alias("hashes")).where(F.size("hashes") > 0)
+    sets = chosen.select("head", "group", "block", "tiles", "text").mapInPandas(
+        with_sets, "head long, `group` long, block string, tiles array<string>, hashes array<long>"
+    ).where(F.size("hashes") > 0)
     tiles = sets.select("head", "group", "block", "hashes", F.explode("tiles").alias("tile"))
     links = connected_components(tiles.groupBy("group", "tile").applyInPandas(compare, "a long, b long"))
     named = heads.select("digest", "head").join(links.withColumnRenamed("node", "head"), "head", "left")
