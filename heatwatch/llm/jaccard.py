@@ -9,9 +9,11 @@ union. The search keeps every link between different sets:
    from each document to the smallest id of that size that has the shingle.
 3. The documents of a group are compared in tiles. A group with many shingles is
    cut into bands of similar size and these into blocks, and a tile holds two blocks
-   whose sizes allow a link. In a tile, each set has a bitmap with one bit
+   whose sizes allow a link. First only bitmaps are compared, with one bit
    flipped per shingle. The bits in which two bitmaps differ bound the overlap
-   of the sets from above, and only pairs that this allows are intersected.
+   of the sets from above, which leaves much smaller groups.
+4. The documents of these are compared in tiles again, now with their sorted shingles,
+   which are intersected where the bitmaps allow a link.
    A pair that is already connected is not compared again.
 """
 
@@ -36,6 +38,9 @@ ORDER_BITS = 20
 #: Shingles that the sets of one block of a tile hold, about. Larger groups are cut into blocks.
 BLOCK_SHINGLES = 1 << 22
 
+#: A block holds this many times as many sets if only their bitmaps are compared.
+BITMAP_BLOCKS = 4
+
 #: Shingles that a task hands on at a time, about.
 SENT_SHINGLES = 1 << 18
 
@@ -43,6 +48,12 @@ SENT_SHINGLES = 1 << 18
 BROADCAST_ROWS = 2_000_000
 
 
+def bitmap(found: np.ndarray) -> bytes:
+    """One bit flipped for each shingle of a set, in about as many bits as it has shingles."""
+    bits = 1 << max(8, len(found).bit_length())
+    return np.packbits(np.bincount(found & (bits - 1), minlength=bits).astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
 def _frequencies(texts: DataFrame, width: int) -> np.ndarray:
     """How often each value of the shingles' lowest bits occurs, as four times the binary logarithm.
 
@@ -74,14 +85,14 @@ def _described(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Each document's set as its size, a digest and the rarest shingles, of which any linked set holds one."""
     frequency = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, width))
 
-    @F.pandas_udf("n long, digest binary, rare array<long>")
+    @F.pandas_udf("n long, digest binary, bitmap binary, rare array<long>")
     def describe(column: pd.Series) -> pd.DataFrame:
         rows = []
         for found in shingle_sets(column, width):
             rare = len(found) + len(found) * percent // -100 + 1 if len(found) else 0
             order = np.lexsort((found, frequency.value[found & ((1 << ORDER_BITS) - 1)]))[:rare]
-            rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), found[order]))
-        return pd.DataFrame(rows, columns=["n", "digest", "rare"])
+            rows.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), bitmap(found), found[order]))
+        return pd.DataFrame(rows, columns=["n", "digest", "bitmap", "rare"])
 
     return materialize(texts.select("id", describe("text").alias("of"))).select("id", "of.*")
 
@@ -101,44 +112,67 @@ def _candidate_links(heads: DataFrame, percent: int) -> DataFrame:
     return placed.join(least, ["shingle", "range"]).where("head > least").select("head", "least").distinct()
 
 
-def tile_links(ids: list[int], sets: list[np.ndarray], blocks: list[str], percent: int) -> Iterator[tuple[int, int]]:
+class _Bitmaps:
+    """Bitmaps of sets in order of size, compared in numpy."""
+
+    def __init__(self, bitmaps: list[bytes]) -> None:
+        self.lengths = np.array([len(bits) for bits in bitmaps])
+        self.first = {length: int(np.searchsorted(self.lengths, length)) for length in np.unique(self.lengths).tolist()}
+        self.rows = {
+            length: np.frombuffer(b"".join(bits for bits in bitmaps if len(bits) == length), np.uint64).reshape(-1, length // 8)
+            for length in self.first
+        }
+
+    def differ(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Bits in which one bitmap differs from others of smaller sets. A longer bitmap is folded in halves."""
+        length, found = int(self.lengths[one]), np.zeros(len(others), np.int64)
+        mine = self.rows[length][one - self.first[length]]
+        while length in self.rows or length > self.lengths[0]:
+            same = self.lengths[others] == length
+            if same.any():
+                theirs = self.rows[length][others[same] - self.first[length]]
+                found[same] = np.bitwise_count(theirs ^ mine).sum(axis=1, dtype=np.int64)
+            mine = mine[: len(mine) // 2] ^ mine[len(mine) // 2 :]
+            length //= 2
+        return found
+
+
+def tile_links(
+    ids: list[int], sizes: list[int], bitmaps: list[bytes], blocks: list[str], percent: int, sets: list[np.ndarray] | None = None
+) -> Iterator[tuple[int, int]]:
     """Links that connect the similar sets of one tile.
 
-    With sets of two blocks, only pairs from both are compared, since those of one block meet in a tile of their own.
+    Without the sets themselves, all pairs count that their bitmaps allow. With sets of two blocks,
+    only pairs from both are compared, since those of one block meet in a tile of their own.
     """
-    sizes = np.array([len(found) for found in sets])
+    sizes = np.array(sizes)
     order = np.argsort(sizes, kind="stable")
-    sizes, sets, ids = sizes[order], [sets[i] for i in order], [ids[i] for i in order]
+    sizes, bits = sizes[order], _Bitmaps([bitmaps[i] for i in order])
     side = np.unique(blocks, return_inverse=True)[1][order]
     apart = side.any()
-    bits = 1 << max(8, int(sizes[-1]).bit_length())
-    flipped = np.empty((len(sets), bits // 64), np.uint64)
-    for i, found in enumerate(sets):
-        flipped[i] = np.packbits(np.bincount(found & (bits - 1), minlength=bits).astype(np.uint8) & 1).view(np.uint64)
-    component = np.arange(len(sets))
-    for i in range(1, len(sets)):
+    component = np.arange(len(sizes))
+    for i in range(1, len(sizes)):
         first = np.searchsorted(sizes, -(-percent * sizes[i] // 100))
         open_pairs = component[first:i] != component[i]
         if apart:
             open_pairs &= side[first:i] != side[i]
         near = first + np.flatnonzero(open_pairs)
-        both = sizes[near] + sizes[i]
-        differ = np.bitwise_count(flipped[near] ^ flipped[i]).sum(axis=1, dtype=np.int64)
+        both, differ = sizes[near] + sizes[i], bits.differ(i, near)
         fits = (100 + percent) * ((both - differ) // 2) >= percent * both
         near = near[fits][np.argsort(differ[fits], kind="stable")]
         while len(near):
             other = near[0]
-            shared = len(np.intersect1d(sets[i], sets[other], assume_unique=True))
-            if (100 + percent) * shared >= percent * (sizes[i] + sizes[other]):
-                yield ids[i], ids[other]
+            shared = sets and len(np.intersect1d(sets[order[i]], sets[order[other]], assume_unique=True))
+            if not sets or (100 + percent) * shared >= percent * (sizes[i] + sizes[other]):
+                yield ids[order[i]], ids[order[other]]
                 component[component == component[i]] = component[other]
                 near = near[component[near] != component[other]]
             else:
                 near = near[1:]
 
 
-def _with_tiles(members: DataFrame, percent: int) -> DataFrame:
-    """Add ``block`` and ``tiles`` to documents with ``group`` and set size ``n``.
+def _with_tiles(members: DataFrame, percent: int, limit: int) -> DataFrame:
+    """Add ``block`` and ``tiles`` to documents with ``group`` and set size ``n``; a block has about ``limit`` shingles.
 
     A group within the limit is one tile. In others, sizes of one band differ by
     at most the factor that a link allows, so links stay within a band or join neighbouring ones.
@@ -146,9 +180,9 @@ def _with_tiles(members: DataFrame, percent: int) -> DataFrame:
     band = F.floor(F.log("n") / math.log(100.01 / percent)).cast("int")
     members = members.withColumn("band", band)
     bands = materialize(members.groupBy("group", "band").agg(F.sum("n").alias("n")))
-    large = bands.groupBy("group").agg(F.sum("n").alias("n")).where(F.col("n") > BLOCK_SHINGLES).select("group")
+    large = bands.groupBy("group").agg(F.sum("n").alias("n")).where(F.col("n") > limit).select("group")
     blocks = bands.join(large, "group", "left_semi").select(
-        "group", "band", F.ceil(F.col("n") / BLOCK_SHINGLES).cast("int").alias("blocks")
+        "group", "band", F.ceil(F.col("n") / limit).cast("int").alias("blocks")
     )
     place = members.join(blocks, ["group", "band"], "left")
     for step, name in ((-1, "smaller"), (1, "larger")):
@@ -167,10 +201,16 @@ def _with_tiles(members: DataFrame, percent: int) -> DataFrame:
     tiles = F.transform(others, lambda other: F.concat_ws("-", F.least(own, other), F.greatest(own, other)))
     cut = F.col("blocks").isNotNull()
     return place.select(
-        "head", "group", F.when(cut, own).otherwise("").alias("block"), F.when(cut, tiles).otherwise(F.array(F.lit(""))).alias("tiles")
+        *members.drop("band").columns, F.when(cut, own).otherwise("").alias("block"), F.when(cut, tiles).otherwise(F.array(F.lit(""))).alias("tiles")
     )
 
 
+def _groups(links: DataFrame) -> DataFrame:
+    """``head`` and ``group`` of all documents that have a link."""
+    groups = connected_components(links)
+    return materialize(groups.union(groups.select("component", "component").distinct()).toDF("head", "group"))
+
+
 def similar_documents(
     docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -187,11 +227,20 @@ def similar_documents(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     marks = _described(texts, width, percent)
     filled = marks.where("n > 0 AND id IS NOT NULL")
-    heads = materialize(filled.groupBy("digest").agg(F.min("id").alias("head"), F.first("n").alias("n"), F.first("rare").alias("rare")))
-    groups = connected_components(_candidate_links(heads, percent))
-    groups = groups.union(groups.select("component", "component").distinct()).toDF("head", "group")
+    heads = materialize(filled.groupBy("digest").agg(F.min("id").alias("head"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap"), F.first("rare").alias("rare")))
+    def compare(tile: pd.DataFrame) -> pd.DataFrame:
+        sets = tile["hashes"].tolist() if "hashes" in tile else None
+        bitmaps = tile["bitmap"].tolist() if sets is None else [bitmap(found) for found in sets]
+        found = tile_links(tile["head"].tolist(), tile["n"].tolist(), bitmaps, tile["block"].tolist(), percent, sets)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    def linked(tiles: DataFrame) -> DataFrame:
+        tiles = tiles.withColumn("tile", F.explode("tiles")).drop("tiles")
+        return tiles.groupBy("group", "tile").applyInPandas(compare, "a long, b long")
 
-    members = materialize(_with_tiles(heads.select("head", "n").join(groups, "head"), percent))
+    sketched = heads.select("head", "n", "bitmap").join(_groups(_candidate_links(heads, percent)), "head")
+    groups = _groups(linked(_with_tiles(sketched, percent, BITMAP_BLOCKS * BLOCK_SHINGLES)))
+    members = materialize(_with_tiles(heads.select("head", "n").join(groups, "head"), percent, BLOCK_SHINGLES))
     few = members.count() <= BROADCAST_ROWS
     chosen = texts.join(F.broadcast(members) if few else members, F.col("id") == F.col("head"))
 
@@ -205,15 +254,10 @@ def similar_documents(
                     yield batch.iloc[first:last].drop(columns="text").assign(hashes=held)
                     first, held, size = last, [], 0
 
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        found = tile_links(tile["head"].tolist(), tile["hashes"].tolist(), tile["block"].tolist(), percent)
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
     sets = chosen.select("head", "group", "block", "tiles", "text").mapInPandas(
         with_sets, "head long, `group` long, block string, tiles array<string>, hashes array<long>"
-    ).where(F.size("hashes") > 0)
-    tiles = sets.select("head", "group", "block", "hashes", F.explode("tiles").alias("tile"))
-    links = connected_components(tiles.groupBy("group", "tile").applyInPandas(compare, "a long, b long"))
+    )
+    links = connected_components(linked(sets.withColumn("n", F.size("hashes")).where("n > 0")))
     named = heads.select("digest", "head").join(links.withColumnRenamed("node", "head"), "head", "left")
     named = named.select("digest", F.coalesce("component", "head").alias("component"))
     return marks.join(named, "digest", "left").select(

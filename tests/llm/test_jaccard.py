@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from heatwatch.llm import jaccard
@@ -73,3 +74,16 @@ def test_null_and_repeated_ids_and_empty_tables(spark):
     got = sorted(map(tuple, jaccard.similar_documents(docs).collect()), key=str)
     assert got == sorted([(None, 5, 5), (5, 5, 5), (5, 1, 5), (9, 1, 5), (None, 1, None)], key=str)
     assert jaccard.similar_documents(docs.limit(0)).count() == 0
+
+
+def test_bitmaps_of_different_lengths_lose_no_link():
+    rnd = np.random.default_rng(2)
+    sets = []
+    for size in (230, 250, 258, 280, 500, 511, 512, 600):
+        base = np.unique(rnd.integers(-(2**63), 2**63, size))
+        sets += [base, base[: int(size * 0.8) + 1], np.union1d(base, rnd.integers(-(2**63), 2**63, size // 5))]
+    ids, bitmaps = list(range(len(sets))), [jaccard.bitmap(found) for found in sets]
+    links = set(map(frozenset, jaccard.tile_links(ids, [len(found) for found in sets], bitmaps, [""] * len(sets), 80, sets)))
+    want = {frozenset((i, i + other)) for i in range(0, len(sets), 3) for other in (1, 2)}
+    assert links == want
+    assert set(map(frozenset, jaccard.tile_links(ids, [len(found) for found in sets], bitmaps, [""] * len(sets), 80))) == want
