@@ -2,7 +2,8 @@
 
 A page is cut into blocks at its block-level tags.  The first pass decides
 blocks by the part of the page they stand in, by the share of their text that
-is links, and by their length, which works for text in any language.  Short blocks
+is links, and by their length, which works for text in any language.  The share of stop
+words tells running text with many links from lists of links.  Short blocks
 are left open, and then take the label of the nearest decided blocks.
 """
 
@@ -48,24 +49,54 @@ _REMARKS = frozenset("comment comments disqus replies reply ad ads advert sponso
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 
+#: Running text with many links is text up to this share of links, if this share of its words are stop words.
+RUNNING_LINK_DENSITY = 0.8
+STOP_WORD_DENSITY = 0.3
+
+# Frequent short words of running text in English, German, French and Spanish.
+_STOP_WORDS = frozenset(
+    """
+    a and are as at be but by for from had have he his in is it not of on or she that the they this to was were which with
+    auf das dem den der die ein eine er es für ist mit nicht sich sie und von war wie zu
+    au ce dans des du elle est et il la le les ne pas pour qui sur un une
+    al como con del el en los más no para por que se su una y
+    """.split()
+)
+
+#: An element whose names mark it as standing beside the main text is kept if it holds more than this share of the page.
+WRAPPER_SHARE = 0.9
+
+
 @dataclass
 class Block:
     text: str
     link_chars: int
     in_article: bool
+    marked: tuple[int, ...]
+
+    @property
+    def is_links(self) -> bool:
+        """Mostly links, and no running text around them."""
+        if self.link_chars <= LINK_DENSITY * len(self.text):
+            return False
+        words = self.text.lower().split()
+        running = len(self.text) >= SHORT_CHARS and sum(word in _STOP_WORDS for word in words) >= STOP_WORD_DENSITY * len(words)
+        return not running or self.link_chars > RUNNING_LINK_DENSITY * len(self.text)
 
 
 class _Blocks(HTMLParser):
     """Collects the blocks of a page outside its skipped parts.
 
-    ``open`` holds the open elements as tag, whether their text is skipped, and
-    whether they are part of an article.  An element left open ends with the one around it.
+    ``open`` holds the open elements as tag, whether their text is skipped,
+    whether they are part of an article, and the numbers of the elements around them whose names
+    mark them as standing beside the main text.  An element left open ends with the one around it.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open = [("", False, False)]
+        self.open = [("", False, False, ())]
+        self.marks = 0
         self.counts: Counter[str] = Counter()
         self.parts: list[str] = []
         self.link_chars, self.in_link = 0, False
@@ -73,7 +104,7 @@ class _Blocks(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.link_chars, self.open[-1][2]))
+            self.blocks.append(Block(text, self.link_chars, *self.open[-1][2:]))
         self.parts, self.link_chars, self.in_link = [], 0, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -89,20 +120,31 @@ class _Blocks(HTMLParser):
         known = tag in _BLOCK_TAGS or tag in _SKIPPED_TAGS or self.counts[tag]
         if tag in _VOID_TAGS or not (marked or known):
             return
-        _, skipped, in_article = self.open[-1]
+        _, skipped, in_article, marks = self.open[-1]
         if tag in ("article", "main"):
             skipped, in_article = skipped and not self.counts["form"], True
-        self.open.append((tag, skipped or self.beside(tag, names, in_article), in_article))
+        if self.named_beside(tag, names):
+            self.marks += 1
+            marks += (self.marks,)
+        self.open.append((tag, skipped or self.beside(tag, names, in_article), in_article, marks))
         self.counts[tag] += 1
 
     @staticmethod
     def beside(tag: str, names: dict[str, str], in_article: bool) -> bool:
-        """Whether an element is hidden or stands beside the main text."""
+        """Whether an element is hidden, or its tag is one for what stands beside the main text."""
         hidden = "display:none" in names.get("style", "").replace(" ", "") or names.get("aria-hidden") == "true"
+        return tag in _SKIPPED_TAGS or tag == "header" and not in_article or hidden or "hidden" in names
+
+    @staticmethod
+    def named_beside(tag: str, names: dict[str, str]) -> bool:
+        """Whether the class, id or role of an element names a part beside the main text."""
         marks = re.split(r"[^a-z]+", " ".join(names.get(key, "") for key in ("class", "id", "role")).lower())
         wanted = _REMARKS if tag in ("article", "main", "body", "html") else _SKIPPED_NAMES
-        page_header = tag == "header" and not in_article
-        return tag in _SKIPPED_TAGS or page_header or hidden or "hidden" in names or not wanted.isdisjoint(marks)
+        return not wanted.isdisjoint(marks)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Pass over ``<![...]>`` like a comment, whatever it holds."""
+        return self.parse_bogus_comment(i)
 
     def leave(self, tag: str) -> None:
         while self.counts[tag]:
@@ -123,13 +165,30 @@ class _Blocks(HTMLParser):
             self.link_chars += len(data) * self.in_link
 
 
-def _decide(block: Block) -> bool | None:
-    """First pass: whether a block is main text, or None if the rules leave it open."""
-    if block.link_chars > LINK_DENSITY * len(block.text):
-        return False
+def _decide(block: Block, around: list[Block], in_article: bool) -> bool | None:
+    """First pass: whether a block is main text, or None if the rules leave it open.
+
+    In an article, a block of links is only decided beside another one.
+    """
+    if block.is_links:
+        return None if in_article and not any(other.is_links for other in around) else False
     return True if len(block.text) >= SHORT_CHARS else None
 
 
+def _chars(blocks: list[Block]) -> int:
+    """Characters outside links."""
+    return sum(len(block.text) - block.link_chars for block in blocks)
+
+
+def _beside_marked(blocks: list[Block]) -> list[Block]:
+    """Leave out blocks in elements named as beside the main text, unless such an element wraps most of the page."""
+    held: Counter[int] = Counter()
+    for block in blocks:
+        held.update(dict.fromkeys(block.marked, _chars([block])))
+    wrappers = {mark for mark, chars in held.items() if chars > WRAPPER_SHARE * _chars(blocks)}
+    return [block for block in blocks if wrappers.issuperset(block.marked)]
+
+
 def _inherit(labels: list[bool | None]) -> list[bool]:
     """Second pass: open blocks take the label of the nearest decided block, and either good one wins a tie.
 
@@ -153,9 +212,12 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    has_article = any(block.in_article for block in parser.blocks)
-    blocks = [block for block in parser.blocks if block.in_article or not has_article]
-    labels = _inherit([_decide(block) for block in blocks])
+    blocks = _beside_marked(parser.blocks)
+    article = [block for block in blocks if block.in_article]
+    in_article = bool(article) and 2 * _chars(article) >= _chars(blocks)  # else articles are teasers beside the text
+    blocks = article if in_article else blocks
+    around = [blocks[max(0, i - 1) : i] + blocks[i + 1 : i + 2] for i in range(len(blocks))]
+    labels = _inherit([_decide(block, beside, in_article) for block, beside in zip(blocks, around)])
     return "\n".join(block.text for block, good in zip(blocks, labels) if good)
 
 

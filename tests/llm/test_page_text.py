@@ -48,3 +48,32 @@ def test_odd_pages(spark):
     assert [texts[i] for i in (1, 2, 3, 5, 6, 7, 9)] == ["", "", "plain", "", "<b> é !", RUNNING, "ok"]
     assert texts[4].startswith("a") and len(texts[8]) == 20 * 50_000 - 1
     assert found.limit(0).count() == 0
+
+
+def test_malformed_declarations_are_passed_over():
+    for odd in ("<![foo[bar]]>", "<![CDATA[x]]>", "<![if !IE]>", "<!x", "<![endif]"):
+        assert main_text(f"<p>{RUNNING}</p>{odd}").startswith(RUNNING)
+
+
+def test_wrappers_named_like_side_parts_keep_the_text():
+    side = '<div class="sidebar"><p>Other things that you can read on these pages when you have the time for it.</p></div>'
+    for name in ("content-sidebar-wrap", "has-sidebar", "search-study"):
+        assert main_text(f'<div class="{name}"><p>{RUNNING}</p><p>{SECOND}</p>{side}</div>') == f"{RUNNING}\n{SECOND}"
+
+
+def test_teaser_in_an_article_does_not_hide_the_page():
+    page = f'<div><p>{RUNNING}</p><p>{SECOND}</p></div><article><a href="/x">Next story</a></article>'
+    assert main_text(page) == f"{RUNNING}\n{SECOND}"
+
+
+def test_paragraph_of_an_article_that_is_one_link():
+    linked = '<p><a href="/x">The report of the town on the night in question</a></p>'
+    assert main_text(f"<article><p>{RUNNING}</p>{linked}<p>{SECOND}</p></article>").count("\n") == 2
+    assert main_text(f"<article><p>{RUNNING}</p><p>{SECOND}</p>{linked * 3}</article>") == f"{RUNNING}\n{SECOND}"
+
+
+def test_stop_words_tell_running_text_with_many_links_from_a_list_of_links():
+    running = 'In the <a>northern part of the old town</a> they had a <a>house by the river</a> and were not in it.'
+    listed = "<a>Northern town guides</a> <a>River houses</a> <a>Bridges, gates, towers</a> <a>Opening hours</a> 2024, 2025"
+    text = main_text(f"<p>{running}</p><p>{listed}</p>")
+    assert text == "In the northern part of the old town they had a house by the river and were not in it."
