@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import uuid
 from functools import reduce
 
@@ -28,6 +29,9 @@ DELTAS = "source string, lang string, tokenizer string, documents long, tokens l
 #: A text is encoded in parts of about this many characters, cut where the pattern splits anyway.
 PART_CHARS = 1 << 16
 
+#: Longer runs of white space are merged on their own, since the pattern's search fails on very long ones.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+
 _encodings: dict[str, tiktoken.Encoding] = {}
 
 
@@ -41,6 +45,17 @@ def _encoding(path: str, data: bytes) -> tiktoken.Encoding:
 def text_tokens(encoding: tiktoken.Encoding, text: str | None) -> int:
     """Number of tokens of a whole text; zero for null."""
     text, total, start = text or "", 0, 0
+    for run in LONG_SPACE.finditer(text):
+        # The pattern leaves the last character before a word to what follows.
+        end = run.end() - (run.end() < len(text))
+        total += _tokens_without_long_space(encoding, text[start : run.start()])
+        total += len(encoding._encode_single_piece(text[run.start() : end]))
+        start = end
+    return total + _tokens_without_long_space(encoding, text[start:])
+
+
+def _tokens_without_long_space(encoding: tiktoken.Encoding, text: str) -> int:
+    total, start = 0, 0
     while start < len(text):
         end = start + PART_CHARS
         # A space after a character that is none starts a new token.

@@ -54,3 +54,19 @@ def test_long_texts_are_counted_whole(vocabulary):
     text = "It's 12 cats,  and\n\n some more... " * 6000
     assert text_tokens(encoding, text) == len(encoding.encode_ordinary(text))
     assert text_tokens(encoding, None) == 0
+
+
+def test_long_white_space_is_counted_whole(vocabulary):
+    with open(vocabulary, "rb") as file:
+        encoding = _encoding(vocabulary, file.read())
+    for space in (" ", "\n", " \t\n"):
+        for before, after in (("", ""), ("a", ""), ("", "b"), ("It's", "12, b"), ("a.", "\x1c."), ("a", " é")):
+            text = before + space * 12_000 + after
+            assert text_tokens(encoding, text) == len(encoding.encode_ordinary(text))
+    assert text_tokens(encoding, "a" + " " * 2_000_000 + "b" + "\n" * 2_000_000) > 2
+
+
+def test_empty_table(spark, vocabulary, tmp_path):
+    rollup = TokenRollup(spark, str(tmp_path))
+    assert rollup.commit("1", signed_deltas(added=counted(spark.createDataFrame([], SCHEMA), vocabulary)))
+    assert totals(rollup) == {}
