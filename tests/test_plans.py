@@ -7,7 +7,8 @@ import pytest
 from heatwatch.plans import batch
 
 JOBS = ["enriched_readings", "points_in_buildings", "window_summary", "heat_alerts", "message_outcomes",
-        "archive_heat_alerts", "building_status", "enrichment_backfill"]
+        "archive_heat_alerts", "building_status", "enrichment_backfill", "nearest_building", "heat_episodes",
+        "single_sensor_heat", "building_daily_report"]
 
 
 def plans_of(monkeypatch, job, *args):
