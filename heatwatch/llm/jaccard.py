@@ -227,7 +227,8 @@ def similar_documents(
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     marks = _described(texts, width, percent)
     filled = marks.where("n > 0 AND id IS NOT NULL")
-    heads = materialize(filled.groupBy("digest").agg(F.min("id").alias("head"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap"), F.first("rare").alias("rare")))
+    described = [F.first(name).alias(name) for name in ("n", "bitmap", "rare")]
+    heads = materialize(filled.groupBy("digest").agg(F.min("id").alias("head"), *described))
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         sets = tile["hashes"].tolist() if "hashes" in tile else None
         bitmaps = tile["bitmap"].tolist() if sets is None else [bitmap(found) for found in sets]

@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -378,8 +378,9 @@ def collocations(
     phrases = materialize(_listed(automata).where(F.size("phrase") > 1))
     cuts = _uncovered(phrases, covered, longest).select(
         "phrase", "a", F.explode(F.sequence(F.lit(1), F.size("phrase") - 1)).alias("cut")
-    ).select("phrase", "a", "cut", F.slice("phrase", F.lit(1), F.col("cut")).alias("first"), F.expr("slice(phrase, cut + 1, size(phrase))").alias("rest"))
-    cuts = materialize(cuts)
+    )
+    first, rest = F.expr("slice(phrase, 1, cut)"), F.expr("slice(phrase, cut + 1, size(phrase))")
+    cuts = materialize(cuts.withColumns({"first": first, "rest": rest}))
     parts = cuts.select(F.explode(F.array("first", "rest")).alias("part")).distinct()
     counts = materialize(_part_counts(automata, parts, bounds, longest))
     cuts = cuts.join(counts.toDF("first", "l"), "first").join(counts.toDF("rest", "r"), "rest")
