@@ -2,19 +2,18 @@
 
 An item is found in a document that contains at least a share of its word
 shingles, however long the document is.  Items are put into partitions by size, doubling from one
-to the next.  An item's MinHash sketch holds its smallest shingle hashes, as
-many as its partition needs: more than any item of that size may miss.  So a
-document that contains an item always holds a hash of its sketch.  Such pairs
-are then verified by counting all shingles of the item in the document.
+to the next.  An item's sketch holds one shingle hash more than an item of its partition may
+miss, so a document that contains the item always holds a hash of its sketch.  The sketch
+takes the hashes that the fewest documents hold, and of those the smallest, so a phrase that
+many documents and items share brings no pairs together.  The pairs that a sketch finds are
+then verified by counting all shingles of the item in the document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwatch.llm.words import plain_words, row_key, shingle_set
@@ -52,50 +51,62 @@ def contained_items(
     Returns the two ids and ``containment``, the share of the item's distinct
     shingles of ``width`` words that the document has, from ``share`` upwards.
     Case and ASCII punctuation do not count.  An item of fewer words is one
-    shingle and matches only documents of just these words.  Texts without
-    words, and rows without an id, match nothing.  Shingles are compared by
-    64-bit hashes.
+    shingle, found wherever these words follow one another.  Texts without
+    words, and rows without an id, match nothing.  Where ids repeat, the best match of
+    their rows counts.  Document ids are whole numbers.  Shingles are compared by 64-bit hashes.
     """
 
-    @F.pandas_udf("array<long>")
-    def shingles(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingle_set(plain_words(text), width) for text in texts])
+    @F.pandas_udf("hashes array<long>, words int")
+    def shingles(texts: pd.Series) -> pd.DataFrame:
+        words = [plain_words(text) for text in texts]
+        return pd.DataFrame({"hashes": [shingle_set(found, width) for found in words], "words": [min(len(found), width) for found in words]})
 
-    found = shingles(F.col(item_text_col))
-    items = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), found.alias("hashes"))
-    items = materialize(items.where(F.size("hashes") > 0))
-    upper = F.pow(F.lit(2), F.floor(F.log2(F.size("hashes"))) + 1) - 1
-    may_miss = F.floor(upper * F.lit(1 - share) + F.lit(1e-9)).cast("int")
-    sketches = items.select("item", F.explode(F.slice(F.array_sort("hashes"), 1, may_miss + 1)).alias("hash"))
-    wanted = items.select("item", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
+    named = benchmark.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), shingles(F.col(item_text_col)).alias("found"))
+    named = materialize(named.select("item", "found.*")).where(F.size("hashes") > 0)
+    lengths = sorted({width} | {row.words for row in named.select("words").distinct().collect()})
+    # Equal items are searched once.
+    items = materialize(named.select("hashes").distinct().withColumn("content", F.monotonically_increasing_id()))
+    wanted = items.select("content", F.size("hashes").alias("n"), F.explode("hashes").alias("hash"))
 
     bits = docs.sparkSession.sparkContext.broadcast(_filter_bits(wanted))
     places, low = np.uint64((1 << FILTER_BITS) - 1), np.uint64(63)
 
-    def held(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, text in zip(batch["id"], batch["text"]):
-                hashes = shingle_set(plain_words(text), width)
-                place = hashes.view(np.uint64) & places
-                hit = (bits.value[place >> np.uint64(6)] >> (place & low)) & np.uint64(1)
-                if hit.any():
-                    yield pd.DataFrame({"doc": doc, "hash": hashes[hit == 1]})
-
-    texts = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")
+    @F.pandas_udf("array<long>")
+    def held(texts: pd.Series) -> pd.Series:
+        found = []
+        for text in texts:
+            words = plain_words(text)
+            hashes = np.unique(np.concatenate([shingle_set(words, length) for length in lengths]))
+            place = hashes.view(np.uint64) & places
+            found.append(hashes[(bits.value[place >> np.uint64(6)] >> (place & low)) & np.uint64(1) == 1])
+        return pd.Series(found)
+
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), held(F.col(text_col)).alias("held"))
+    hits = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
+    each = hits.select("row", F.explode("held").alias("hash"))
+    candidates = each.join(_sketches(wanted, each, share), "hash").select("row", "content").distinct()
+    shared = F.size(F.array_intersect("held", "hashes"))
+    verified = (
+        candidates.join(items, "content").join(hits, "row")
+        .select("doc", "hashes", (shared / F.size("hashes")).alias("containment"))
+        .where(F.col("containment") >= share - 1e-9)
     )
-    hits = materialize(texts.mapInPandas(held, "doc long, hash long"))
-    candidates = hits.join(sketches, "hash").select("doc", "item").distinct()
     return (
-        hits.join(wanted, "hash")
-        .groupBy("doc", "item", "n")
-        .agg(F.count_distinct("hash").alias("shared"))
-        .where(F.col("shared") >= share * F.col("n") - 1e-9)
-        .join(candidates, ["doc", "item"], "left_semi")
-        .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), (F.col("shared") / F.col("n")).alias("containment"))
+        verified.join(named, "hashes").groupBy("doc", "item").agg(F.max("containment").alias("containment"))
+        .select(F.col("doc").alias(id_col), F.col("item").alias(item_col), "containment")
     )
 
 
+def _sketches(wanted: DataFrame, held: DataFrame, share: float) -> DataFrame:
+    """For each item, so many of its rarest hashes that a document with ``share`` of all has one of them."""
+    holders = held.groupBy("hash").agg(F.count("*").alias("holders"))
+    upper = F.pow(F.lit(2), F.floor(F.log2("n")) + 1) - 1
+    may_miss = F.floor(upper * F.lit(1 - share) + F.lit(1e-9))
+    rarest = Window.partitionBy("content").orderBy(F.coalesce("holders", F.lit(0)), "hash")
+    ranked = wanted.join(holders, "hash", "left").withColumn("place", F.row_number().over(rarest))
+    return ranked.where(F.col("place") <= may_miss + 1).select("content", "hash")
+
+
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, width: int = 5, share: float = 0.8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:

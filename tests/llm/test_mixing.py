@@ -37,6 +37,15 @@ def test_one_long_document_does_not_keep_a_source_from_its_target(spark):
         assert abs(row.taken - row.target) <= 10
 
 
+def test_small_sources_of_long_documents_meet_their_targets(spark):
+    rng = random.Random(9)
+    rows = [(i, "w " * int(rng.lognormvariate(4, 1.5)), rng.choice("abc")) for i in range(400)]
+    mixed = mix_sources(spark.createDataFrame(rows, SCHEMA))
+    totals = mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.first("target").alias("target"))
+    for row in totals.collect():
+        assert abs(row.taken - row.target) <= 0.01 * row.target
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(None, "a b", None, "x", 1), (1, None, "s", None, 2), (1, "", "s", "y", None), (2, "\t a\x0bb \r", "s", "y", 3), (2, "\t a\x0bb \r", "s", "y", 3)]
     docs = spark.createDataFrame(rows, SCHEMA + ", size string, place long")
