@@ -1,11 +1,9 @@
 """Validation of topic messages and file lines into accepted readings.
 
-All checks are column expressions (``functions.payload``), so validation is a
-map stage.  The one shuffle is the hash exchange on ``msg_id`` that gathers
-redelivered envelopes: it runs first, so that validation is spread over all
-tasks whatever the layout of the input files, and the de-duplication after
-validation reuses that partitioning with no second exchange.  Because the
-de-duplication is an aggregate, filters on the outcome stay above it and the
+All checks are column expressions (``functions.payload``) and run in the stage
+that reads the messages.  Only what they yield, and the payloads of rejected
+messages, crosses the network to the one exchange on ``msg_id`` that gathers redelivered
+envelopes.  Because the de-duplication is an aggregate, filters on the outcome stay above it and the
 optimizer never copies the validation expressions into a pushed-down filter.
 """
 
@@ -24,10 +22,14 @@ QUARANTINE_COLUMNS = ["id", "kafka_partition", "kafka_offset", "msg_value", "out
 
 
 def checked_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``msg_id`` (redelivered envelopes are identical copies),
-    plus ``c``: the validation struct of the payload."""
-    spread = messages.repartition("msg_id").withColumn("_text", clean_text(F.col("msg_value")))
-    return validate(spread, "_text").drop("_text").dropDuplicates(["msg_id"])
+    """One row per ``msg_id`` (redelivered envelopes are identical copies), plus ``c``: the
+    validation struct of the payload.  Only rejected messages keep their raw bytes."""
+    checked = validate(messages.withColumn("_text", clean_text(F.col("msg_value"))), "_text").drop("_text")
+    return _rejected_only(checked, "msg_value").dropDuplicates(["msg_id"])
+
+
+def _rejected_only(checked: DataFrame, payload: str) -> DataFrame:
+    return checked.withColumn(payload, F.when(F.col("c.outcome") != ACCEPTED, F.col(payload)))
 
 
 def _reading(prefix: str = "c") -> list:
@@ -67,12 +69,11 @@ def accepted_readings(messages: DataFrame) -> DataFrame:
 
 def message_log(messages: DataFrame) -> DataFrame:
     """One row per ``msg_id``: its envelope, outcome and reading; only rejected messages keep their raw bytes."""
-    rejected = F.col("c.outcome") != ACCEPTED
     return checked_messages(messages).select(
         F.col("msg_id").alias("id"),
         "kafka_partition",
         "kafka_offset",
-        F.when(rejected, F.col("msg_value")).alias("msg_value"),
+        "msg_value",
         F.col("c.outcome").alias("outcome"),
         F.col("c.detail").alias("detail"),
         *_reading(),
@@ -97,9 +98,8 @@ def future_dated(readings: DataFrame) -> DataFrame:
 
 
 def checked_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_name, line_no)`` with the validation struct ``c``; a line's text is its payload."""
-    spread = lines.repartition("file_name", "line_no")
-    return validate(spread, "line").dropDuplicates(["file_name", "line_no"])
+    """One row per ``(file_name, line_no)`` with the validation struct ``c``; only rejected lines keep their text."""
+    return _rejected_only(validate(lines, "line"), "line").dropDuplicates(["file_name", "line_no"])
 
 
 def line_checks(lines: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ def _index(lake: Lake) -> spatial.SpatialIndex:
 
 
 def _readings(lake: Lake) -> DataFrame:
-    return ingest.accepted_readings(lake.sensor_messages)
+    return ingest.accepted_readings(lake.payloads("sensor_messages", "msg_id"))
 
 
 def _enriched(lake: Lake, reuse: bool = False) -> DataFrame:
@@ -63,7 +63,7 @@ def ingest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     date, and the quarantine of rejected messages.
     """
     lake = _lake(spark, base_dir)
-    log = save(ingest.message_log(lake.sensor_messages), "message-log")
+    log = save(ingest.message_log(lake.payloads("sensor_messages", "msg_id")), "message-log")
     readings = log.filter(F.col("outcome") == ingest.ACCEPTED).select(*READING_COLUMNS)
     save(log.filter(F.col("outcome") != ingest.ACCEPTED).select(*ingest.QUARANTINE_COLUMNS), "rejected-messages")
     save(maintenance.append_points(lake.sensor_points, readings), "sensor-points", by_date=True)
@@ -73,14 +73,14 @@ def ingest_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 def message_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every message's outcome: a rejection reason, or unmatched / processed after matching."""
     lake = _lake(spark, base_dir)
-    return spatial.with_outcome(ingest.message_checks(lake.sensor_messages), _index(lake)).select(
+    return spatial.with_outcome(ingest.message_checks(lake.payloads("sensor_messages", "msg_id")), _index(lake)).select(
         "id", "outcome", "detail"
     )
 
 
 def rejected_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine of rejected messages with raw bytes and reason, as written."""
-    return save(ingest.rejected_messages(_lake(spark, base_dir).sensor_messages), "rejected-messages")
+    return save(ingest.rejected_messages(_lake(spark, base_dir).payloads("sensor_messages", "msg_id")), "rejected-messages")
 
 
 def outcome_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,8 +103,8 @@ def ingest_json_files(spark: SparkSession, base_dir: str) -> DataFrame:
     file and line order, and the quarantine of rejected lines.
     """
     lake = _lake(spark, base_dir)
-    readings = save(ingest.accepted_file_readings(lake.sensor_files), "file-readings")
-    save(ingest.rejected_lines(lake.sensor_files), "rejected-lines")
+    readings = save(ingest.accepted_file_readings(lake.payloads("sensor_files", "file_name", "line_no")), "file-readings")
+    save(ingest.rejected_lines(lake.payloads("sensor_files", "file_name", "line_no")), "rejected-lines")
     last = lake.sensor_points.agg(F.max("id")).first()[0] or 0
     numbered = ingest.number_file_readings(readings, last + 1)
     save(lake.sensor_points.select(*READING_COLUMNS).unionByName(numbered), "sensor-points", by_date=True)
@@ -114,7 +114,7 @@ def ingest_json_files(spark: SparkSession, base_dir: str) -> DataFrame:
 def file_line_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every file line's outcome, as for topic messages."""
     lake = _lake(spark, base_dir)
-    return spatial.with_outcome(ingest.line_checks(lake.sensor_files), _index(lake)).select(
+    return spatial.with_outcome(ingest.line_checks(lake.payloads("sensor_files", "file_name", "line_no")), _index(lake)).select(
         "file_name", "line_no", "outcome", "detail"
     )
 
@@ -509,7 +509,7 @@ def run_heat_monitor_batch(
     """
     lake = _lake(spark, base_dir)
     index = _index(lake)
-    log = save(ingest.message_log(lake.sensor_messages), "message-log")
+    log = save(ingest.message_log(lake.payloads("sensor_messages", "msg_id")), "message-log")
     accepted = log.filter(F.col("outcome") == ingest.ACCEPTED).select(*READING_COLUMNS)
     new_points = accepted.join(lake.sensor_points.select("id"), "id", "left_anti")
     paths = {name: f"{out_dir}/{name}" for name in ("points", "enriched", "summary", "alerts", "quarantine")}

@@ -32,6 +32,16 @@ class Lake:
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
 
+    def payloads(self, name: str, *keys: str) -> DataFrame:
+        """A table whose rows are costly to check, over enough tasks to check them.
+
+        A table of so few row groups that most cores would idle is dealt out by ``keys``.  Others stay as
+        they are stored, so that no unchecked payload is shuffled.
+        """
+        table = getattr(self, name)
+        few = 4 * table.rdd.getNumPartitions() <= self.spark.sparkContext.defaultParallelism
+        return table.repartition(*keys) if few else table
+
     def path(self, name: str) -> str:
         return table_path(self.base_dir, name)
 

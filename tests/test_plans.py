@@ -35,3 +35,15 @@ def test_message_scan_reads_only_needed_columns(spark, data_dir, monkeypatch):
     plans = plans_of(monkeypatch, batch.enriched_readings, spark, f"{data_dir}/sf0.001")
     scan = [line for line in plans[0].split("\n") if "FileScan parquet" in line and "msg_value" in line]
     assert scan and "msg_key" not in scan[0] and "kafka_offset" not in scan[0]
+
+
+def test_accepted_payloads_are_not_shuffled(spark, data_dir, tmp_path):
+    """A topic stored in many files is checked where it is read, and only its readings are exchanged."""
+    for name, files in (("sensor_messages", 16), ("buildings", 1)):
+        spark.read.parquet(f"{data_dir}/sf0.001/{name}.parquet").repartition(files).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = batch.points_in_buildings(spark, str(tmp_path))
+    lines = found._jdf.queryExecution().executedPlan().toString().split("\n")
+    at = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(msg_id" in line]
+    assert len(at) == 1 and "msg_value" not in lines[at[0] + 1]
+    assert not any("Exchange" in line for line in lines[at[0] + 1 :] if "msg_id" in line)
+    assert sorted(found.collect()) == sorted(batch.points_in_buildings(spark, f"{data_dir}/sf0.001").collect())
