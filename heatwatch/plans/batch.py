@@ -16,8 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import alerts, episodes, ingest, maintenance, nearest, reports, spatial, summary, topic
-from ..schemas import DEFAULT_THRESHOLD, OUTCOMES, READING_COLUMNS
+from ..operators import alerts, episodes, ingest, maintenance, nearest, reports, sensors, spatial, summary, topic
+from ..schemas import DEFAULT_THRESHOLD, OUTCOMES, READING_COLUMNS, SUMMARY_COLUMNS
 from ..session import fresh_location, materialize
 from ..sources.tables import Lake, save, save_records
 
@@ -488,6 +488,46 @@ def building_readings(
     return reports.building_readings(_lake(spark, base_dir).sensor_enriched_events, building_id, start, end)
 
 
+# ---------------------------------------------------------------- sensors and corrections
+
+
+def sensor_outages(spark: SparkSession, base_dir: str, silence_seconds: int = 12 * 3600) -> DataFrame:
+    """When sensors of the topic fell silent, for how long, and in which building."""
+    lake = _lake(spark, base_dir)
+    return sensors.outages(_readings(lake), lake.sensor_messages, _index(lake), silence_seconds)
+
+
+def heat_islands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the topic's readings are significantly hotter or cooler than elsewhere."""
+    return sensors.heat_islands(_readings(_lake(spark, base_dir)))
+
+
+def sensor_retraction(
+    spark: SparkSession, base_dir: str, sensor_ids: tuple[str, ...] = ("SN-CTR-0001",), threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """The summary table after withdrawing all readings of faulty sensors.
+
+    Writes the point and enriched tables without these readings, and the corrected summaries and alerts.
+    """
+    lake, ids = _lake(spark, base_dir), list(sensor_ids)
+    save(lake.sensor_points.where(~sensors.withdrawn(ids)), "sensor-points", by_date=True)
+    save(lake.sensor_enriched_events.where(~sensors.withdrawn(ids)), "sensor-enriched-events")
+    touched = materialize(sensors.windows_without(lake.sensor_enriched_events, ids))
+    save(sensors.corrected_alerts(lake.building_heat_alert, touched, threshold), "building-heat-alert")
+    return save(sensors.corrected_summary(lake.building_heat_summary, touched), "building-heat-summary").select(*SUMMARY_COLUMNS)
+
+
+def archive_rebuild(spark: SparkSession, base_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The alert table after matching all stored points anew, as when outlines of buildings changed.
+
+    Writes the enriched, summary and alert tables that follow from these matches.
+    """
+    lake = _lake(spark, base_dir)
+    enriched = save(spatial.enrich(lake.sensor_points, _index(lake)), "sensor-enriched-events")
+    save(summary.window_summary(enriched, lake.buildings), "building-heat-summary")
+    return save(alerts.latched_alerts(enriched, lake.buildings, threshold), "building-heat-alert")
+
+
 # ---------------------------------------------------------------- catch-up run
 
 
