@@ -5,8 +5,8 @@ text's features and the probabilities of the categories before it.  While
 training, those probabilities come from models that did not see the row
 (out-of-fold), so later models learn to trust them as far as they deserve.
 
-Features are the presence of words and word beginnings that the labelled
-sample ties to a category.
+Features are the presence of words, of word beginnings, and of several words with one
+beginning, where the labelled sample ties them to a category.
 """
 
 from __future__ import annotations
@@ -27,10 +27,13 @@ from heatwatch.llm.linear import fit_logistic, sigmoid
 SAMPLE_ROWS = 20_000
 #: Word beginnings of these lengths are features beside whole words.
 PREFIXES = (4, 5, 6)
+#: So many different words with one beginning are a feature of their own.
+SEVERAL = 3
 #: Most features, and the least chi-square value of a feature.
-MAX_FEATURES, LEAST_CHI2 = 512, 30.0
+MAX_FEATURES, LEAST_CHI2 = 512, 20.0
 FOLDS = 4
-RIDGE = 1e-5
+#: Penalty on squared coefficients, shared by all labelled rows, so that few labels give cautious models.
+RIDGE = 0.4
 
 _WORD = re.compile(r"\w+")
 
@@ -42,9 +45,10 @@ CATEGORY_TERMS = {
 
 
 def text_features(text: str | None) -> set[str]:
-    """The distinct words of a text, and their beginnings marked with ``~``."""
+    """The distinct words of a text, and their beginnings marked with ``~``, or ``~~`` if several words share one."""
     words = set(_WORD.findall((text or "").lower()))
-    return words | {f"{word[:n]}~" for word in words for n in PREFIXES if len(word) > n}
+    starts = Counter(word[:n] for word in words for n in PREFIXES if len(word) > n)
+    return words | {f"{start}~" for start in starts} | {f"{start}~~" for start, n in starts.items() if n >= SEVERAL}
 
 
 @dataclass
@@ -64,11 +68,7 @@ class ToxicityChain:
         return found
 
     def score(self, text: str | None) -> list[float]:
-        table, words = self.features, set(_WORD.findall((text or "").lower()))
-        present = {table[word] for word in words if word in table}
-        for n in PREFIXES:
-            present |= {table[start] for start in {f"{word[:n]}~" for word in words if len(word) > n} if start in table}
-        return self.probabilities(sorted(present))
+        return self.probabilities(sorted(self.features[name] for name in text_features(text) & self.features.keys()))
 
 
 def _select_features(sample: DataFrame, categories: list[str]) -> list[str]:
@@ -85,7 +85,8 @@ def _select_features(sample: DataFrame, categories: list[str]) -> list[str]:
                     if getattr(row, name):
                         counts[name].update(found)
         names = list(counts["rows"])
-        yield pd.DataFrame({"feature": names} | {c: [counts[c][name] for name in names] for c in columns})
+        if names:
+            yield pd.DataFrame({"feature": names} | {c: [counts[c][name] for name in names] for c in columns})
 
     totals = sample.agg(F.count("*").alias("rows"), *(F.sum(name).alias(name) for name in categories)).first()
     counted = sample.mapInPandas(count, "feature string, " + ", ".join(f"{name} long" for name in columns))
@@ -133,16 +134,16 @@ def fit_chain(sample: DataFrame, categories: list[str]) -> ToxicityChain:
     for i, indexes in enumerate(grouped["present"]):
         x[i, np.asarray(indexes, int)] = 1
     weight = grouped["count"].to_numpy(float)
-    fold, models = grouped["fold"].to_numpy(), []
+    fold, models, ridge = grouped["fold"].to_numpy(), [], RIDGE / weight.sum()
     for name in categories:
         y = grouped[name].to_numpy(float)
-        models.append(fit_logistic(x, y, weight, l2=RIDGE))
+        models.append(fit_logistic(x, y, weight, l2=ridge))
         if name == categories[-1]:
             break
         held_out = np.empty(len(y))
         for k in range(FOLDS):
             test, rest = fold == k, fold != k
-            model = fit_logistic(x[rest], y[rest], weight[rest], l2=RIDGE) if rest.any() else models[-1]
+            model = fit_logistic(x[rest], y[rest], weight[rest], l2=ridge) if rest.any() else models[-1]
             held_out[test] = sigmoid(x[test] @ model[:-1] + model[-1])
         x = np.column_stack([x, held_out])
     return ToxicityChain(categories, features, models)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from heatwatch.llm.linear import fit_logistic
 from heatwatch.llm.quality_rules import score_quality, tree_rules
-from heatwatch.llm.toxicity import drop_toxic, toxicity
+from heatwatch.llm.toxicity import drop_toxic, text_features, toxicity
 
 DOCS = "doc_id long, text string"
 ODD = [(9001, None), (9002, ""), (None, "words without an id"), (9003, "long " * 60_000), (9004, "twice"), (9004, "twice")]
@@ -69,3 +69,21 @@ def test_toxicity_of_unseen_documents(spark):
     kept = drop_toxic(docs.withColumn("p", F.lit(1)), labels)
     assert kept.columns == ["doc_id", "text", "p"] and kept.count() == 800 + len(ODD)
     assert drop_toxic(docs.limit(0), labels).count() == 0 and drop_toxic(docs, labels.limit(0)).count() == 900 + len(ODD)
+
+
+def test_several_words_with_one_beginning_are_a_feature():
+    found = text_features("Grobian, grobheit grober; groben other")
+    assert {"grobian", "grob~", "grobe~", "grob~~", "other", "othe~"} <= found and "othe~~" not in found and "grobe~~" not in found
+    assert text_features(None) == text_features(" .,") == set()
+
+
+def test_toxicity_from_few_labels(spark):
+    """Toxic texts of this test share only how some of their made-up words begin; single such words are harmless."""
+    rng = random.Random(7)
+    rows = []
+    for i in range(800):
+        marked = [f"xurb{rng.choice('aeiou')}{rng.randrange(10**6)}" for _ in range(5 if i % 10 == 0 else i % 10 == 5)]
+        rows.append((i, " ".join(prose(rng, 40).split() + marked)))
+    labels = spark.createDataFrame([(i, int(i % 10 == 0)) for i in range(100)], "doc_id long, toxic int")
+    found = toxicity(spark.createDataFrame(rows, DOCS), labels).collect()
+    assert all(row.toxic == (row.doc_id % 10 == 0) for row in found) and len(found) == 800
