@@ -162,7 +162,9 @@ def _word_counts(texts: DataFrame) -> DataFrame:
                 number, first, n = np.unique(words, return_index=True, return_counts=True)
                 text = np.array([data[a:b] for a, b in zip(starts[first], ends[first])] + [None], object)[:-1]
                 found.append((number, n, text, langs[doc[first]]))
-            numbers, ns, words, lang = (np.concatenate(column) for column in zip(*found)) if found else [np.empty(0)] * 4
+            if not any(len(numbers) for numbers, *_ in found):
+                continue
+            numbers, ns, words, lang = (np.concatenate(column) for column in zip(*found))
             number, first, place = np.unique(numbers, return_index=True, return_inverse=True)
             yield pd.DataFrame({
                 "lang": lang[first],

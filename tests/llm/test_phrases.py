@@ -71,6 +71,11 @@ def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
 
+def test_texts_without_words(spark):
+    docs = spark.createDataFrame([("en", " "), (None, None), ("de", ".")], "lang string, text string")
+    assert phrases.collocations(docs.coalesce(1)).count() == 0
+
+
 def test_automaton_round_trip_union_and_lookup():
     rnd = np.random.default_rng(1)
     lists = [[tuple(rnd.integers(1, 5, rnd.integers(1, 5)).tolist()) for _ in range(300)] for _ in range(3)]
