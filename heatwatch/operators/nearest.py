@@ -24,6 +24,9 @@ FANOUT = 16
 #: Distances that differ by less count as equal; the lowest id then decides.
 TOLERANCE = 1e-9
 
+#: Places that one task takes down the tree. Their rows are few bytes, but the search takes long.
+TASK_PLACES = 2_000
+
 #: Up to this many nodes or buildings are broadcast; more are looked up by a shuffled join.
 BROADCAST_ROWS = 200_000
 
@@ -117,7 +120,9 @@ def nearest_of_places(places: DataFrame, buildings: DataFrame, fanout: int = FAN
             "x", "y", "sure", F.col("met.node").alias("parent")
         )
 
-    open_nodes = places.withColumn("parent", F.lit(0).cast("long"))
+    # A fixed number of tasks, since by their size all places would be joined into one.
+    tasks = max(places.sparkSession.sparkContext.defaultParallelism, places.count() // TASK_PLACES)
+    open_nodes = places.repartition(tasks, "x", "y").withColumn("parent", F.lit(0).cast("long"))
     for nodes in reversed(levels):
         open_nodes = closest(open_nodes.select("x", "y", "parent").join(_small(nodes), "parent"))
     met = open_nodes.join(_small(leaves), "parent").where(_least(F.col("box"), x, y) <= reach)

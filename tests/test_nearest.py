@@ -84,3 +84,12 @@ def test_without_buildings_or_points(spark):
     assert nearest.nearest_building(points, none, spatial.build_index(none)).count() == 0
     one = spark.createDataFrame([(4, "a", None, square(1.0, 0.0, 1.0))], none.schema)
     assert [tuple(row) for row in nearest.nearest_building(points, one, spatial.build_index(one)).collect()] == [(1, 4, 1.0)]
+
+
+def test_few_bytes_of_places_are_searched_by_many_tasks(spark):
+    places = spark.range(4000).selectExpr("id / 64.0D as x", "id % 64 / 8.0D as y")
+    square = "array(array({})) as geom".format(
+        ", ".join(f"named_struct('x', id + {x}D, 'y', id + {y}D)" for x, y in ((0, 0), (0, 1), (1, 1), (1, 0), (0, 0)))
+    )
+    found = nearest.nearest_of_places(places, spark.range(50).selectExpr("id as building_id", square))
+    assert found.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
