@@ -28,6 +28,10 @@ from heatwatch.session import freed_shuffles, materialize
 ANCHOR_BYTES = 16
 #: Bits (2 to this power, 16 MB) of the filters that tell which anchors may be worth a closer look.
 FILTER_BITS = 27
+#: Anchors that a task packs together before it sends them.
+PACKED_ANCHORS = 1 << 21
+#: Bits (2 to this power) by which packed anchors are dealt into groups; 32 more bits tell those of a group apart.
+GROUP_BITS = 10
 #: Text that is hashed at once, in bytes; a longer text is hashed by itself.
 CHUNK_BYTES = 1 << 18
 #: Text that is indexed together, in bytes; pieces with one anchor are never parted.
@@ -172,14 +176,40 @@ def _raw(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def _packed(anchors: np.ndarray) -> pd.DataFrame:
+    """Anchors by their low bits, four bytes for each; of equal ones, two are kept."""
+    low = (1 << GROUP_BITS) - 1
+    keys = (anchors & low) << 32 | anchors >> GROUP_BITS & 0xFFFFFFFF
+    keys.sort()
+    keys = keys[np.r_[True, True, keys[2:] != keys[:-2]][: len(keys)]]
+    cuts = np.searchsorted(keys, np.arange(low + 2) << 32)
+    rest = keys.astype(np.uint32)
+    out = pd.DataFrame({"part": np.arange(low + 1), "packed": [rest[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]})
+    return out[np.diff(cuts) > 0]
+
+
 def _anchors(least: int):
+    """The anchors of all documents, packed; one that several documents have comes more than once."""
+
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list[np.ndarray] = []
         for pieces, _ in cut_pieces(batches, least):
-            yield pieces[["anchor", "doc"]].drop_duplicates()
+            held.append(pieces[["anchor", "doc"]].drop_duplicates()["anchor"].to_numpy())
+            if sum(map(len, held)) >= PACKED_ANCHORS:
+                yield _packed(np.concatenate(held))
+                held = []
+        if held:
+            yield _packed(np.concatenate(held))
 
     return find
 
 
+def _repeated_anchors(rows: pd.DataFrame) -> pd.DataFrame:
+    """The low bits of the anchors that come more than once in a group of packed ones."""
+    rest = np.sort(np.frombuffer(b"".join(rows["packed"]), np.uint32)).astype(np.int64)
+    return pd.DataFrame({"anchor": np.unique(rest[1:][rest[1:] == rest[:-1]]) << GROUP_BITS | int(rows["part"].iloc[0])})
+
+
 def _pieces(least: int, wanted, columns: list[str]):
     """Pieces of documents whose anchor passes a filter; ``digest`` is a hash of a piece's bytes."""
 
@@ -245,13 +275,14 @@ def repeated_spans(docs: DataFrame, least: int = 50, id_col: str = "doc_id", tex
         raise ValueError(f"matches have {ANCHOR_BYTES} bytes at least")
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
 
-    by_anchor = texts.mapInPandas(_anchors(least), "anchor long, doc long").groupBy("anchor")
-    shared = _filter(by_anchor.agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last"))
+    packed = texts.mapInPandas(_anchors(least), "part long, packed binary").groupBy("part")
+    shared = _filter(packed.applyInPandas(_repeated_anchors, "anchor long"))
 
     pieces = texts.mapInPandas(_pieces(least, shared, ["anchor", "digest"]), "anchor long, digest long").groupBy("anchor")
     mixed = _filter(pieces.agg(F.min("digest").alias("one"), F.max("digest").alias("other")).where("one <> other"))
     columns = ["anchor", "digest", "doc", "piece"]
-    marks = (
+    # Stored first, so that the pieces' text has left the disk when all places are shuffled.
+    marks = materialize(
         texts.mapInPandas(_pieces(least, mixed, columns), "anchor long, digest long, doc long, piece binary")
         .groupBy("anchor", "digest", "piece")
         .agg(F.min("doc").alias("first"))

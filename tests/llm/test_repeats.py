@@ -2,7 +2,10 @@
 
 import random
 
-from heatwatch.llm.repeats import remove_repeats
+import numpy as np
+import pandas as pd
+
+from heatwatch.llm.repeats import GROUP_BITS, _packed, _repeated_anchors, remove_repeats
 
 LEAST = 50
 
@@ -61,3 +64,15 @@ def test_empty_table_and_clashing_columns(spark):
     same = "A passage of more than fifty bytes that two rows share, word for word."
     docs = spark.createDataFrame([(1, same, "a", "b"), (2, same, "a", "b")], docs.schema)
     assert {r.doc_id: r.n_removed for r in remove_repeats(docs).collect()} == {1: 0, 2: len(same)}
+
+
+def test_packed_anchors_take_four_bytes_and_tell_repeated_ones():
+    rng = np.random.default_rng(3)
+    one, other = (rng.integers(-(1 << 63), 1 << 63, 5000) for _ in range(2))
+    other[:40] = one[:40]
+    other[40:42] = other[42]
+    packed = pd.concat([_packed(one.copy()), _packed(other.copy())])
+    assert packed["packed"].str.len().sum() <= 4 * 10_000
+    found = np.concatenate([_repeated_anchors(rows)["anchor"] for _, rows in packed.groupby("part")])
+    low = (1 << 32 + GROUP_BITS) - 1
+    assert set(found) == {int(anchor) & low for anchor in other[:43]} - {int(other[41]) & low} | {int(other[42]) & low}
