@@ -38,6 +38,9 @@ FILTER_BITS = 24
 #: Different phrases that one range of automata holds, about, before rare ones are left out.
 RANGE_PHRASES = 1_000_000
 
+#: Words with their spelling that a task holds before it hands on their counts.
+HELD_WORDS = 100_000
+
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -152,28 +155,37 @@ def _order_key(words: np.ndarray) -> np.ndarray:
     return key >> np.uint64(1)
 
 
+def _merged_words(found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    """Counts of several chunks of text as one table with each word once."""
+    numbers, ns, words, lang = (np.concatenate(column) for column in zip(*found))
+    number, first, place = np.unique(numbers, return_index=True, return_inverse=True)
+    return pd.DataFrame({
+        "lang": lang[first],
+        "word": [word.decode("utf-8", "replace") for word in words[first]],
+        "number": number.astype(np.uint64).view(np.int64),
+        "n": np.bincount(place, ns, len(number)).astype(np.int64),
+    })
+
+
+def _counted_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Words of the texts with their counts, handed on in parts so that few spellings are in memory at a time."""
+    for batch in batches:
+        langs, found, size = batch["lang"].to_numpy(), [], 0
+        for data, words, _, doc, starts, ends in _tokens(batch):
+            number, first, n = np.unique(words, return_index=True, return_counts=True)
+            text = np.array([data[a:b] for a, b in zip(starts[first], ends[first])] + [None], object)[:-1]
+            found.append((number, n, text, langs[doc[first]]))
+            size += len(number)
+            if size > HELD_WORDS:
+                yield _merged_words(found)
+                found, size = [], 0
+        if size:
+            yield _merged_words(found)
+
+
 def _word_counts(texts: DataFrame) -> DataFrame:
     """``lang``, ``word``, its number and how often it occurs."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            langs, found = batch["lang"].to_numpy(), []
-            for data, words, _, doc, starts, ends in _tokens(batch):
-                number, first, n = np.unique(words, return_index=True, return_counts=True)
-                text = np.array([data[a:b] for a, b in zip(starts[first], ends[first])] + [None], object)[:-1]
-                found.append((number, n, text, langs[doc[first]]))
-            if not any(len(numbers) for numbers, *_ in found):
-                continue
-            numbers, ns, words, lang = (np.concatenate(column) for column in zip(*found))
-            number, first, place = np.unique(numbers, return_index=True, return_inverse=True)
-            yield pd.DataFrame({
-                "lang": lang[first],
-                "word": [word.decode("utf-8", "replace") for word in words[first]],
-                "number": number.astype(np.uint64).view(np.int64),
-                "n": np.bincount(place, ns, len(number)).astype(np.int64),
-            })
-
-    counts = texts.mapInPandas(count, "lang string, word string, number long, n long")
+    counts = texts.mapInPandas(_counted_words, "lang string, word string, number long, n long")
     return counts.groupBy("lang", "word", "number").agg(F.sum("n").alias("n"))
 
 

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from heatwatch.llm import phrases
@@ -67,6 +68,15 @@ def test_equals_plain_counts(spark, monkeypatch, settings):
     assert got
 
 
+def test_word_counts_are_handed_on_in_parts(monkeypatch):
+    monkeypatch.setattr(phrases, "HELD_WORDS", 1000)
+    texts = [" ".join(f"word{i}" for i in range(start, start + 150_000)) for start in (0, 100_000, 200_000)]
+    parts = list(phrases._counted_words(iter([pd.DataFrame({"lang": "en", "text": texts})])))
+    assert len(parts) == 3 and max(map(len, parts)) == 150_000
+    counts = pd.concat(parts).groupby("word")["n"].sum()
+    assert counts.to_dict() == Counter(" ".join(texts).split())
+
+
 def test_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
