@@ -32,6 +32,28 @@ def test_plain_and_parsed_objects_give_the_same_reading(spark):
     assert len(set(checked)) == 1 and checked[0].outcome == "accepted"
 
 
+def test_a_plain_reading_is_parsed_once_into_its_types(spark):
+    checked = validate(spark.createDataFrame([(READING,)], "text string"), "text")
+    assert "StructField(temperature,DoubleType,true)" in checked._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_fields_of_other_types_give_what_the_parser_gives(spark):
+    # Readings altered for the test; with a space before them, the pattern does not tell them to be plain.
+    texts = [READING.replace(a, b) for a, b in [
+        ("26.2", '"26.2"'), ("26.2", '"warm"'), ("26.2", '""'), ("26.2", '"NaN"'), ("26.2", '"-INF"'), ("26.2", '"true"'),
+        ("26.2", "-0"), ("26.2", "-0.0"), ("26.2", "123456789012345678"), ("26.2", "0.1234567890123456789"),
+        ('"s-1"', "25.30"), ('"s-1"', '""'), ('"2026-03-07T06:00:18Z"', "5"), ("humidity", "other"), ("sensor_id", "id"),
+        ("71}", '71, "temperature": 5}'), ("71}", '71, "temperature": "warm"}'), ("71}", '71, "sensor_id": 7}'),
+        ("71}", '71, "_corrupt": "x"}'), ("71}", '71, "other": ": 5"}'),
+    ]]
+    rows = spark.createDataFrame([(i, space + text) for i, text in enumerate(texts) for space in ("", " ")], "i int, text string")
+    got = {}
+    for row in validate(rows, "text").select("i", F.col("c").cast("string").alias("c")).collect():
+        got.setdefault(row.i, []).append(row.c)
+    assert {texts[i]: pair for i, pair in got.items() if len(set(pair)) > 1} == {}
+    assert len(got) == len(texts)
+
+
 def test_impossible_times_are_rejected(spark):
     texts = [READING.replace("03-07T06:00:18", time) for time in ("02-30T06:00:18", "03-07T24:00:00", "03-07T06:00:60")]
     checked = validate(spark.createDataFrame([(text,) for text in texts], "text string"), "text").select("c.outcome").collect()
