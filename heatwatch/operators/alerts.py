@@ -187,6 +187,11 @@ def alert_state(enriched: DataFrame, state: DataFrame | None = None, minutes: in
     windows = enriched.groupBy("building_id", window_start(F.col("recorded_at"), minutes).alias("latest")).agg(
         F.sum("temperature").alias("total"), F.count("temperature").alias("n")
     )
+    return state_of_windows(windows, state)
+
+
+def state_of_windows(windows: DataFrame, state: DataFrame | None = None) -> DataFrame:
+    """``alert_state`` of readings that are already summed by building and window (``STATE_SCHEMA``)."""
     if state is not None:
         windows = windows.unionByName(state).groupBy("building_id", "latest").agg(
             F.sum("total").alias("total"), F.sum("n").alias("n")

@@ -10,6 +10,7 @@ import pytest
 import brute
 from heatwatch.operators import alerts
 from heatwatch.sources.files import read_lines
+from heatwatch.streaming import pipeline
 
 UTC = dt.timezone.utc
 SCHEMA = "sensor_point_id long, building_id long, temperature double, recorded_at timestamp, created_at timestamp"
@@ -45,6 +46,18 @@ def test_parts_equal_one_pass(spark, readings, cuts):
         assert got[key] == (pytest.approx(average, rel=1e-9), pid)
 
 
+def test_state_comes_from_window_sums_alike(spark, readings):
+    parts = [spark.createDataFrame(readings[:300], SCHEMA), spark.createDataFrame(readings[300:], SCHEMA)]
+    state = spark.createDataFrame(alerts.alert_state(parts[0]).collect(), alerts.STATE_SCHEMA)
+    sums = pipeline.window_parts(parts[1]).withColumnRenamed("window_start", "latest").select("building_id", "latest", "total", "n")
+    got = {r.building_id: r for r in alerts.state_of_windows(sums, state).collect()}
+    want = {r.building_id: r for r in alerts.alert_state(parts[1], state).collect()}
+    assert got.keys() == want.keys() == {0, 1, 2}
+    for building, row in want.items():
+        assert (got[building].latest, got[building].n) == (row.latest, row.n)
+        assert got[building].total == pytest.approx(row.total, rel=1e-12)
+
+
 def test_file_names_are_decoded(spark, tmp_path):
     folder = tmp_path / "new uploads"
     (folder / "a+b").mkdir(parents=True)
